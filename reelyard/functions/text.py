@@ -57,7 +57,7 @@ def release_year(title: Column) -> Column:
 
 def request_year(year: Column) -> Column:
     """The year as sent to the metadata service: four-digit text, or "" when unknown."""
-    return F.coalesce(F.format_string("%04d", year), F.lit(""))
+    return F.when(year.isNotNull(), F.format_string("%04d", year)).otherwise(F.lit(""))
 
 
 def normalised_title(title: Column) -> Column:

@@ -19,7 +19,7 @@ def null_values(df: DataFrame, column: str) -> DataFrame:
 def missing_parents(child: DataFrame, parent: DataFrame, key: str, parent_key: str | None = None) -> DataFrame:
     """Child rows whose non-null key has no parent row; a null key is allowed."""
     parents = parent.select(F.col(parent_key or key).alias(key)).where(F.col(key).isNotNull()).distinct()
-    return child.where(F.col(key).isNotNull()).join(parents, key, "left_anti")
+    return child.where(F.col(key).isNotNull()).join(parents, key, "left_anti").select(*child.columns)
 
 
 def count_rows(df: DataFrame, name: str) -> DataFrame:
