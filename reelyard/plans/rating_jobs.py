@@ -121,15 +121,6 @@ def weekly_rating_trends(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def rating_files_incremental_load(spark: SparkSession, root: str) -> DataFrame:
-    """The ratings table after loading every weekly file once (see ``streaming.file_loader``)."""
-    from reelyard.streaming.file_loader import load_rating_files, loaded_ratings
-
-    target = work_dir(spark, "rating_files_incremental_load")
-    load_rating_files(spark, inputs.ratings(spark, root), target)
-    return loaded_ratings(spark, target)
-
-
 def ratings_export_by_month(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Write valid ratings into one folder per UTC month; return per-month counts."""
     target = out or work_dir(spark, "ratings_export_by_month")

@@ -110,4 +110,17 @@ movies_full AS (
 ),
 film_stats AS (
   SELECT movie_id, count(*) AS n, sum(rating) AS s FROM valid GROUP BY movie_id
-)
+),
+-- The rating feed: files in name order; a valid line is late when its time is more
+-- than seven days below the greatest valid time of earlier files.
+feed_file_max AS (SELECT src_file, max("timestamp") AS file_max FROM valid GROUP BY src_file),
+feed_watermarks AS (
+  SELECT src_file,
+         max(file_max) OVER (ORDER BY src_file ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 604800 AS watermark
+  FROM feed_file_max
+),
+feed_marked AS (
+  SELECT v.*, w.watermark, coalesce(v."timestamp" < w.watermark, false) AS late
+  FROM valid v JOIN feed_watermarks w ON v.src_file = w.src_file
+),
+kept AS (SELECT * FROM feed_marked WHERE NOT late)
