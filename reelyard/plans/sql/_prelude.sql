@@ -123,4 +123,13 @@ feed_marked AS (
   SELECT v.*, w.watermark, coalesce(v."timestamp" < w.watermark, false) AS late
   FROM valid v JOIN feed_watermarks w ON v.src_file = w.src_file
 ),
-kept AS (SELECT * FROM feed_marked WHERE NOT late)
+kept AS (SELECT * FROM feed_marked WHERE NOT late),
+-- Current rating per (user, film): latest time, then greater file, then greater line.
+current_ratings AS (
+  SELECT user_id, movie_id, rating, "timestamp", rating_lines FROM (
+    SELECT *, row_number() OVER (PARTITION BY user_id, movie_id
+                                 ORDER BY "timestamp" DESC, src_file DESC, src_line DESC) AS rn,
+           count(*) OVER (PARTITION BY user_id, movie_id) AS rating_lines
+    FROM valid
+  ) WHERE rn = 1
+)

@@ -1,5 +1 @@
-SELECT user_id, movie_id, rating, "timestamp", rating_lines FROM (
-  SELECT *, row_number() OVER (PARTITION BY user_id, movie_id ORDER BY "timestamp" DESC, src_file DESC, src_line DESC) AS rn,
-         count(*) OVER (PARTITION BY user_id, movie_id) AS rating_lines
-  FROM valid
-) WHERE rn = 1
+SELECT user_id, movie_id, rating, "timestamp", rating_lines FROM current_ratings
