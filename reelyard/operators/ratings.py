@@ -44,11 +44,13 @@ def violation() -> F.Column:
 
 
 def is_valid() -> F.Column:
-    return (
+    """True for a valid line, false otherwise (never null)."""
+    return F.coalesce(
         F.col("user_id").isNotNull()
         & F.col("movie_id").isNotNull()
         & F.col("timestamp").isNotNull()
-        & F.col("rating").between(MIN_STARS, MAX_STARS)
+        & F.col("rating").between(MIN_STARS, MAX_STARS),
+        F.lit(False),
     )
 
 
