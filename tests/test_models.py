@@ -73,7 +73,16 @@ def test_recommendations_skip_rated_films(spark):
 def test_cosine_similarity_matches_brute_force(spark):
     rows = made_up_ratings(users=30, films=12, density=0.5)
     df = spark.createDataFrame(rows, "user_id long, movie_id long, rating double")
-    got = similar_items(df, k=3, min_common=5, film_block=5, user_block=7).toPandas()
+    split = similar_items(df, k=3, min_common=5, film_block=5, ratings_per_task=60, chunk_users=4).toPandas()
+    whole = similar_items(df, k=3, min_common=5, film_block=5, chunk_users=4).toPandas()
+    for got in (split, whole):
+        check_neighbours(rows, got)
+    sparse_rows = made_up_ratings(users=120, films=40, density=0.12)
+    sparse = spark.createDataFrame(sparse_rows, "user_id long, movie_id long, rating double")
+    check_neighbours(sparse_rows, similar_items(sparse, k=3, min_common=2, film_block=20).toPandas(), min_common=2)
+
+
+def check_neighbours(rows, got, min_common=5):
     pdf = pd.DataFrame(rows, columns=["u", "f", "r"])
     norms = pdf.groupby("f").r.apply(lambda s: math.sqrt((s * s).sum()))
     expected = []
@@ -85,7 +94,7 @@ def test_cosine_similarity_matches_brute_force(spark):
                 continue
             rb = pdf[pdf.f == b].set_index("u").r
             common = ra.index.intersection(rb.index)
-            if len(common) >= 5:
+            if len(common) >= min_common:
                 scores.append((-(ra[common] * rb[common]).sum() / (norms[a] * norms[b]), b, len(common)))
         for rank, (neg, b, n) in enumerate(sorted(scores)[:3], start=1):
             expected.append((a, rank, b, -neg, n))
