@@ -43,17 +43,21 @@ def violation() -> F.Column:
     )
 
 
-def is_valid() -> F.Column:
-    """True for a valid line, false otherwise (never null)."""
-    return F.coalesce(
+def valid_condition() -> F.Column:
+    """Filter condition for valid lines; plain conjunction so its null checks reach the scan."""
+    return (
         F.col("user_id").isNotNull()
         & F.col("movie_id").isNotNull()
         & F.col("timestamp").isNotNull()
-        & F.col("rating").between(MIN_STARS, MAX_STARS),
-        F.lit(False),
+        & F.col("rating").between(MIN_STARS, MAX_STARS)
     )
 
 
+def is_valid() -> F.Column:
+    """True for a valid line, false otherwise (never null)."""
+    return F.coalesce(valid_condition(), F.lit(False))
+
+
 def distinct_lines(scanned: DataFrame) -> DataFrame:
     """One row per ``(src_file, src_line)``; copies of a line are identical."""
     return scanned.dropDuplicates(LINE_KEY)
@@ -61,7 +65,7 @@ def distinct_lines(scanned: DataFrame) -> DataFrame:
 
 def valid_ratings(scanned: DataFrame) -> DataFrame:
     """Valid lines, each once: user, film and time set, rating a number in [0.5, 5.0]."""
-    return distinct_lines(scanned.where(is_valid())).select(*RATING_COLUMNS)
+    return distinct_lines(scanned.where(valid_condition())).select(*RATING_COLUMNS)
 
 
 def quarantine_invalid_ratings(scanned: DataFrame) -> DataFrame:
@@ -118,13 +122,15 @@ def file_date(src_file: F.Column) -> F.Column:
 
 def rating_file_audit(scanned: DataFrame, stale_days: int = 7) -> DataFrame:
     """Per weekly file: lines, repeats, invalid, stale lines and the time range."""
-    per_line = scanned.groupBy(*LINE_KEY).agg(
+    # Copies of a line are identical, so any copy's flag and time stand for the line.
+    per_line = scanned.withColumn("valid", is_valid()).groupBy(*LINE_KEY).agg(
         F.count(F.lit(1)).alias("copies"),
-        F.first(F.struct(is_valid().alias("valid"), "timestamp"), ignorenulls=False).alias("line"),
+        F.max("valid").alias("valid"),
+        F.max("timestamp").alias("timestamp"),
     )
     cutoff = F.unix_timestamp(F.date_sub(file_date(F.col("src_file")), stale_days).cast("timestamp"))
-    valid = F.col("line.valid")
-    ts = F.col("line.timestamp")
+    valid = F.col("valid")
+    ts = F.col("timestamp")
     return per_line.groupBy("src_file").agg(
         F.sum("copies").alias("row_count"),
         F.count(F.lit(1)).alias("line_count"),
