@@ -1,7 +1,7 @@
 """Command line: ``python -m reelyard <job> --input DIR [--output DIR] [--show N]``.
 
 ``python -m reelyard list`` prints the job names.  The result of a job is written as
-Parquet to ``--output`` (replacing it) or, with ``--show``, printed.
+Parquet to ``--output`` (which must not exist yet) or, with ``--show``, printed.
 """
 
 from __future__ import annotations
@@ -30,7 +30,7 @@ def main(argv: list[str] | None = None) -> int:
     spark = build_session(args.master, app_name=f"reelyard-{args.job}", checkpoint_dir=args.checkpoint_dir)
     result = JOBS[args.job](spark, args.input)
     if args.output:
-        result.write.mode("overwrite").parquet(args.output)
+        result.write.mode("errorifexists").parquet(args.output)
     if args.show or not args.output:
         result.show(args.show or 20, truncate=False)
     return 0

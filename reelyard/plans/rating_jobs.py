@@ -10,22 +10,19 @@ from reelyard.operators import ratings as rt
 from reelyard.operators.integrity import missing_parents
 from reelyard.plans import inputs
 from reelyard.session import work_dir
+from reelyard.sources.sinks import write_table_set
 
 
-def export_by_month(valid: DataFrame, target: str) -> None:
-    """Write valid lines under ``target/rated_month=YYYY-MM-01/``.
+def export_by_month(spark: SparkSession, valid: DataFrame, target: str) -> str:
+    """Write valid lines as one folder per UTC month, ``rated_month=YYYY-MM-01``.
 
-    Dynamic partition overwrite replaces exactly the month folders this run writes,
-    so a rerun leaves no stale files in them and other months untouched.
+    Each run writes a complete new set of month folders under ``target`` and commits
+    it (see ``reelyard.sources.sinks``); readers of the newest committed run never
+    see stale files from an earlier run.  Returns the folder holding the months.
     """
-    (
-        valid.withColumn("rated_month", month_start(F.col("timestamp")))
-        .repartition("rated_month")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("rated_month")
-        .parquet(target)
-    )
+    months = valid.withColumn("rated_month", month_start(F.col("timestamp"))).repartition("rated_month")
+    run = write_table_set(spark, {"ratings_by_month": months}, target, partition_by={"ratings_by_month": ["rated_month"]})
+    return f"{run}/ratings_by_month"
 
 
 def scan_rating_files(spark: SparkSession, root: str) -> DataFrame:
@@ -124,8 +121,8 @@ def weekly_rating_trends(spark: SparkSession, root: str) -> DataFrame:
 def ratings_export_by_month(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Write valid ratings into one folder per UTC month; return per-month counts."""
     target = out or work_dir(spark, "ratings_export_by_month")
-    export_by_month(inputs.valid(spark, root), target)
-    exported = spark.read.parquet(target).withColumn("rated_month", F.col("rated_month").cast("date"))
+    folder = export_by_month(spark, inputs.valid(spark, root), target)
+    exported = spark.read.parquet(folder).withColumn("rated_month", F.col("rated_month").cast("date"))
     return exported.groupBy("rated_month").agg(
         F.count(F.lit(1)).alias("row_count"),
         F.min("timestamp").alias("min_timestamp"),

@@ -39,7 +39,7 @@ def write_table_set(
     """Write ``tables`` under a new run of ``root`` and commit it; returns the run folder."""
     run = f"{root.rstrip('/')}/{RUNS}/{run_id or new_run_id()}"
     for name, df in tables.items():
-        writer = df.write.mode("overwrite")
+        writer = df.write.mode("errorifexists")
         if partition_by and name in partition_by:
             writer = writer.partitionBy(*partition_by[name])
         writer.parquet(f"{run}/{name}")
