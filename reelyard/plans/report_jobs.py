@@ -61,3 +61,9 @@ def analytics_integrity_audit(spark: SparkSession, root: str, out: str | None =
     target = out or work_dir(spark, "analytics_integrity_audit")
     etl.full_load(spark, inputs.catalog(spark, root), inputs.ratings(spark, root), inputs.replies(spark, root), target)
     return audit_tables(etl.loaded_tables(spark, target))
+
+
+def top_rated_titles_weighted(spark: SparkSession, root: str) -> DataFrame:
+    """Ten titles with the best vote-weighted mean rating over the loaded tables."""
+    tables = planned_tables(spark, root)
+    return reports.top_rated_titles_weighted(tables["movies"], tables["ratings"])

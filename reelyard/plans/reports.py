@@ -84,3 +84,27 @@ def refresh_reports(spark: SparkSession, tables: dict[str, DataFrame], root: str
     for frame in counts[1:]:
         result = result.unionByName(frame)
     return result
+
+
+def top_rated_titles_weighted(movies: DataFrame, ratings: DataFrame, k: int = 10, prior_votes: int = 50) -> DataFrame:
+    """The ``k`` cleaned titles with the highest vote-weighted mean rating.
+
+    A plain mean lets a title with one 5-star rating win.  The weighted mean pulls
+    each title towards the mean of all joined ratings ``C`` by ``prior_votes``
+    pseudo-ratings: ``(v * R + m * C) / (v + m)`` with ``v`` ratings of mean ``R``.
+    Titles pool their films as in the plain report; ties go to the smaller title.
+    """
+    stats = per_movie_stats(ratings)
+    joined = movies.select("movie_id", "title").where(F.col("movie_id").isNotNull()).join(stats, "movie_id")
+    per_title = joined.groupBy("title").agg(
+        F.sum("n_rated").alias("rating_count"), F.sum("rating_sum").alias("rating_sum")
+    ).where(F.col("rating_count") > 0)
+    overall = per_title.agg((F.sum("rating_sum") / F.sum("rating_count")).alias("c")).first()["c"]
+    m = F.lit(float(prior_votes))
+    scored = per_title.select(
+        "title",
+        "rating_count",
+        (F.col("rating_sum") / F.col("rating_count")).alias("average_rating"),
+        ((F.col("rating_sum") + m * F.lit(overall)) / (F.col("rating_count") + m)).alias("weighted_rating"),
+    )
+    return scored.orderBy(F.desc("weighted_rating"), F.asc_nulls_last("title")).limit(k)
