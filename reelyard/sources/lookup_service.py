@@ -34,21 +34,32 @@ class HttpLookup:
     """Calls the service over HTTP(S) with ``t``, ``y`` and ``type`` query parameters.
 
     The API key is sent as a parameter but never appears in replies, errors or the
-    object's text form.  Transport failures are stored with status 599 and the
-    error's class name as body.
+    object's text form.  Given a session, the key travels to executors as a broadcast
+    variable, so the task code shipped with the plan holds only a handle to it.
+    Transport failures are stored with status 599 and the error's class name as body.
     """
 
-    def __init__(self, endpoint: str, api_key: str, timeout: float = 10.0, key_param: str = "apikey"):
+    def __init__(
+        self,
+        endpoint: str,
+        api_key: str,
+        timeout: float = 10.0,
+        key_param: str = "apikey",
+        spark: SparkSession | None = None,
+    ):
         self._endpoint = endpoint
-        self._key = api_key
+        self._key = spark.sparkContext.broadcast(api_key) if spark is not None else api_key
         self._timeout = timeout
         self._key_param = key_param
 
     def __repr__(self) -> str:
         return f"HttpLookup({self._endpoint!r})"
 
+    def _api_key(self) -> str:
+        return self._key if isinstance(self._key, str) else self._key.value
+
     def __call__(self, t: str, y: str, kind: str) -> tuple[int, str | None]:
-        query = urllib.parse.urlencode({self._key_param: self._key, "t": t, "y": y, "type": kind})
+        query = urllib.parse.urlencode({self._key_param: self._api_key(), "t": t, "y": y, "type": kind})
         try:
             with urllib.request.urlopen(f"{self._endpoint}?{query}", timeout=self._timeout) as reply:
                 return reply.status, reply.read().decode("utf-8", "replace")

@@ -33,3 +33,11 @@ def test_the_api_key_stays_out_of_text_and_errors():
     assert "not-a-real-key" not in repr(lookup)
     status, body = lookup("Some Title", "2001", "movie")
     assert status == 599 and "not-a-real-key" not in body
+
+
+def test_the_api_key_is_not_pickled_with_the_task_code(spark):
+    import pickle
+
+    # The key is made up for the test.
+    lookup = HttpLookup("http://lookup.invalid/", "not-a-real-key-either", spark=spark)
+    assert b"not-a-real-key-either" not in pickle.dumps(lookup)
