@@ -128,7 +128,8 @@ def rating_file_audit(scanned: DataFrame, stale_days: int = 7) -> DataFrame:
         F.max("valid").alias("valid"),
         F.max("timestamp").alias("timestamp"),
     )
-    cutoff = F.unix_timestamp(F.date_sub(file_date(F.col("src_file")), stale_days).cast("timestamp"))
+    # 00:00 UTC of the file date minus ``stale_days``, in epoch seconds (independent of the session zone).
+    cutoff = (F.unix_date(file_date(F.col("src_file"))) - F.lit(stale_days)).cast("long") * F.lit(86400)
     valid = F.col("valid")
     ts = F.col("timestamp")
     return per_line.groupBy("src_file").agg(

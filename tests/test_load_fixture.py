@@ -110,7 +110,7 @@ def test_reports(tables):
     assert dict(by_year)[2001] == 2.5
 
 
-def test_integrity_checks_find_the_planted_violations(spark, raw_dir):
+def test_integrity_reports_find_the_planted_violations(spark, raw_dir):
     from reelyard.plans import catalog_jobs, rating_jobs
 
     root = write_raw(spark, raw_dir, CATALOG, RATINGS, REPLIES)
