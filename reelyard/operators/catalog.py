@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from reelyard.functions.text import (
     clean_title,
     has_title_year,
-    normalised_title,
     null_words_to_null,
     release_year,
     split_genres,
