@@ -13,15 +13,28 @@ from reelyard.session import work_dir
 from reelyard.sources.sinks import write_table_set
 
 
-def export_by_month(spark: SparkSession, valid: DataFrame, target: str) -> str:
+def export_by_month(spark: SparkSession, valid: DataFrame, target: str, rows_per_file: int = 5_000_000) -> str:
     """Write valid lines as one folder per UTC month, ``rated_month=YYYY-MM-01``.
 
-    Each run writes a complete new set of month folders under ``target`` and commits
-    it (see ``reelyard.sources.sinks``); readers of the newest committed run never
-    see stale files from an earlier run.  Returns the folder holding the months.
+    Each month is spread over as many tasks (and files) as its size needs, about
+    ``rows_per_file`` rows each, so a very busy month is not written by one task.  The
+    month sizes have one row per month, a table bounded by the time span, so it is
+    broadcast.  Each run writes a complete new set of month folders under ``target``
+    and commits it (see ``reelyard.sources.sinks``); readers of the newest committed
+    run never see stale files from an earlier run.  Returns the folder holding the
+    months.
     """
-    months = valid.withColumn("rated_month", month_start(F.col("timestamp"))).repartition("rated_month")
-    run = write_table_set(spark, {"ratings_by_month": months}, target, partition_by={"ratings_by_month": ["rated_month"]})
+    months = valid.withColumn("rated_month", month_start(F.col("timestamp")))
+    spread = months.groupBy("rated_month").agg(
+        F.ceil(F.count(F.lit(1)) / F.lit(rows_per_file)).cast("long").alias("spread")
+    )
+    salted = months.join(F.broadcast(spread), "rated_month").withColumn(
+        "_part", F.pmod(F.xxhash64("src_file", "src_line"), F.col("spread"))
+    )
+    laid_out = salted.repartition("rated_month", "_part").drop("_part", "spread")
+    run = write_table_set(
+        spark, {"ratings_by_month": laid_out}, target, partition_by={"ratings_by_month": ["rated_month"]}
+    )
     return f"{run}/ratings_by_month"
 
 
