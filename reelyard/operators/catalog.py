@@ -116,40 +116,60 @@ def movie_catalog_upsert(batch: DataFrame, existing: DataFrame | None = None) ->
 _HISTORY_COLUMNS = ["movie_id", "version", "title", "genres", "valid_from_line", "valid_to_line", "is_current"]
 
 
-def _versions(lines: DataFrame) -> DataFrame:
+HISTORY_BUCKET_LINES = 1_000_000
+
+
+def _versions(lines: DataFrame, bucket_lines: int = HISTORY_BUCKET_LINES) -> DataFrame:
     """Collapse ordered lines of each film into versions.
 
     ``lines`` has ``movie_id, line_no, title, genres, base_version`` where
     ``base_version`` is set only on a seed row carrying an existing current version.
+
+    Lines are windowed per (film, range of ``bucket_lines`` line numbers), never per
+    film alone, so a film listed on a huge share of the lines does not land in one
+    task.  The previous line of a bucket's first line comes from the last line of the
+    film's previous non-empty bucket, and version numbers and end lines carry across
+    buckets through windows over per-bucket summaries (one row per film and bucket).
     """
-    by_line = Window.partitionBy("movie_id").orderBy("line_no")
-    same = F.col("title").eqNullSafe(F.lag("title").over(by_line)) & F.col("genres").eqNullSafe(
-        F.lag("genres").over(by_line)
+    key = ["movie_id", "_bucket"]
+    rows = lines.withColumn("_bucket", F.floor(F.col("line_no") / F.lit(bucket_lines)))
+    in_bucket = Window.partitionBy(*key).orderBy("line_no")
+    by_bucket = Window.partitionBy("movie_id").orderBy("_bucket")
+
+    last = rows.groupBy(*key).agg(F.max(F.struct("line_no", "title", "genres")).alias("_last"))
+    last = last.withColumn("_before", F.lag("_last").over(by_bucket)).select(*key, "_before")
+    rows = rows.join(last, key)
+    inside = F.lag("line_no").over(in_bucket).isNotNull()
+    prev_title = F.when(inside, F.lag("title").over(in_bucket)).otherwise(F.col("_before.title"))
+    prev_genres = F.when(inside, F.lag("genres").over(in_bucket)).otherwise(F.col("_before.genres"))
+    has_prev = inside | F.col("_before").isNotNull()
+    same = F.col("title").eqNullSafe(prev_title) & F.col("genres").eqNullSafe(prev_genres)
+    starts = rows.withColumn("_start", ~has_prev | ~same).where("_start")
+
+    summary = starts.groupBy(*key).agg(F.count(F.lit(1)).alias("_n"), F.min("line_no").alias("_first"))
+    summary = summary.select(
+        *key,
+        F.coalesce(F.sum("_n").over(by_bucket.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_earlier"),
+        F.min("_first").over(by_bucket.rowsBetween(1, Window.unboundedFollowing)).alias("_next_first"),
     )
-    starts = lines.withColumn("is_start", F.when(F.lag("line_no").over(by_line).isNull(), True).otherwise(~same))
-    starts = starts.where("is_start")
-    numbered = starts.withColumn(
-        "version",
-        (
-            F.first("base_version", ignorenulls=True).over(by_line.rowsBetween(Window.unboundedPreceding, 0))
-            .cast("int")
-            + F.row_number().over(by_line)
-            - 1
-        ),
-    ).withColumn("version", F.coalesce(F.col("version"), F.row_number().over(by_line)))
-    nxt = F.lead("line_no").over(by_line)
+    base = lines.groupBy("movie_id").agg(F.max("base_version").alias("_base"))
+    numbered = starts.join(summary, key).join(base, "movie_id")
+    version = F.coalesce(F.col("_base"), F.lit(1)) + F.col("_earlier") + F.row_number().over(in_bucket) - 1
+    ends = F.coalesce(F.lead("line_no").over(in_bucket), F.col("_next_first"))
     return numbered.select(
         "movie_id",
-        F.col("version").cast("int").alias("version"),
+        version.cast("int").alias("version"),
         "title",
         "genres",
         F.col("line_no").alias("valid_from_line"),
-        nxt.alias("valid_to_line"),
-        nxt.isNull().alias("is_current"),
+        ends.alias("valid_to_line"),
+        ends.isNull().alias("is_current"),
     )
 
 
-def movie_catalog_history(lines: DataFrame, existing: DataFrame | None = None) -> DataFrame:
+def movie_catalog_history(
+    lines: DataFrame, existing: DataFrame | None = None, bucket_lines: int = HISTORY_BUCKET_LINES
+) -> DataFrame:
     """Slowly-changing history of each film: one row per change of title or genres.
 
     With ``existing`` history, new lines (later ``line_no``) close the current version
@@ -159,7 +179,7 @@ def movie_catalog_history(lines: DataFrame, existing: DataFrame | None = None) -
         "movie_id", "line_no", "title", "genres", F.lit(None).cast("int").alias("base_version")
     )
     if existing is None:
-        return _versions(fresh)
+        return _versions(fresh, bucket_lines)
     touched = fresh.select("movie_id").distinct()
     seeds = existing.where("is_current").join(touched, "movie_id", "left_semi").select(
         "movie_id",
@@ -168,7 +188,7 @@ def movie_catalog_history(lines: DataFrame, existing: DataFrame | None = None) -
         "genres",
         F.col("version").alias("base_version"),
     )
-    rebuilt = _versions(seeds.unionByName(fresh))
+    rebuilt = _versions(seeds.unionByName(fresh), bucket_lines)
     untouched = existing.join(touched, "movie_id", "left_anti")
     closed = existing.where(~F.col("is_current")).join(touched, "movie_id", "left_semi")
     return untouched.select(*_HISTORY_COLUMNS).unionByName(closed.select(*_HISTORY_COLUMNS)).unionByName(rebuilt)

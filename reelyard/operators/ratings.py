@@ -159,9 +159,16 @@ def rating_sample_per_file(valid: DataFrame, size: int = 20, seed: int = 17) ->
 
 
 def rating_sequence_ids(scanned: DataFrame) -> DataFrame:
-    """Dense ids from 1 over every loaded line, by (timestamp, user, film, rating), nulls first."""
-    rows = scanned.select("user_id", "movie_id", "rating", "timestamp")
-    order = [F.col(c).asc_nulls_first() for c in ("timestamp", "user_id", "movie_id", "rating")]
+    """Dense ids from 1 over every loaded line, by (timestamp, user, film, rating), nulls first.
+
+    Rows equal in all four columns are interchangeable, so a per-row id breaks their
+    ties; that lets the range partitioning split even a huge run of identical copies
+    over many tasks.
+    """
+    rows = scanned.select("user_id", "movie_id", "rating", "timestamp").withColumn(
+        "_row", F.monotonically_increasing_id()
+    )
+    order = [F.col(c).asc_nulls_first() for c in ("timestamp", "user_id", "movie_id", "rating", "_row")]
     return dense_sequence(rows, order, "rating_id", start=1).select(
         "rating_id", "user_id", "movie_id", "rating", "timestamp"
     )

@@ -87,8 +87,12 @@ def test_upsert_is_the_same_in_any_number_of_batches(spark):
 def test_history_merge_matches_a_single_pass(spark):
     catalog = cat.scan_movie_catalog(spark.createDataFrame(CATALOG, CATALOG_SCHEMA))
     whole = rows(cat.movie_catalog_history(catalog))
+    for bucket_lines in (1, 2, 3):
+        assert rows(cat.movie_catalog_history(catalog, bucket_lines=bucket_lines)) == whole
     first = cat.movie_catalog_history(catalog.where("line_no <= 4"))
     merged = cat.movie_catalog_history(catalog.where("line_no > 4"), existing=first)
     assert rows(merged) == whole
+    split = cat.movie_catalog_history(catalog.where("line_no > 4"), existing=first, bucket_lines=2)
+    assert rows(split) == whole
     film_one = [r for r in whole if r[0] == 1]
     assert [(r[1], r[4], r[5], r[6]) for r in film_one] == [(1, 1, 5, False), (2, 5, None, True)]
