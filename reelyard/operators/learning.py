@@ -53,7 +53,7 @@ def text_features() -> list:
     return [
         RegexTokenizer(inputCol="plot", outputCol="words", pattern=r"[^\p{L}\p{N}']+", toLowercase=True),
         StopWordsRemover(inputCol="words", outputCol="terms"),
-        HashingTF(inputCol="terms", outputCol="tf", numFeatures=1 << 16),
+        HashingTF(inputCol="terms", outputCol="tf", numFeatures=1 << 14),
         IDF(inputCol="tf", outputCol="features", minDocFreq=2),
     ]
 
@@ -73,7 +73,7 @@ def genre_classifier(examples: DataFrame, top: int = 3, test_share: float = 0.2,
     held_out = (F.abs(F.xxhash64(F.lit(seed), "movie_id")) % 1000) < int(test_share * 1000)
     train = examples.where(~held_out).select("movie_id", "plot", F.explode("genres").alias("genre")).join(labels, "genre")
     test = examples.where(held_out)
-    model = Pipeline(stages=text_features() + [LogisticRegression(maxIter=60, regParam=0.01, family="multinomial")]).fit(
+    model = Pipeline(stages=text_features() + [LogisticRegression(maxIter=30, regParam=0.01, family="multinomial")]).fit(
         train
     )
     scored = model.transform(test).select("movie_id", "genres", vector_to_array("probability").alias("p"))
