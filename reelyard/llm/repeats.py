@@ -36,6 +36,9 @@ _GRAM = 16
 _PLACES = LENGTH - _GRAM + 1
 _POSITION = np.uint64((1 << 31) - 1)
 _SAMPLED = 32
+_SLICE_BYTES = 2 << 20
+#: Strings that are sorted at once.
+_SORTED = 500_000
 _PRIME = [np.uint64(p) for p in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5)]
 
 
@@ -93,7 +96,7 @@ def _keyed(docs: DataFrame) -> DataFrame:
 def _count_places(docs: DataFrame, buckets: int) -> DataFrame:
     def ask(batches):
         for batch in batches:
-            for part in slices(batch):
+            for part in slices(batch, limit=_SLICE_BYTES):
                 text = _Text(_texts(part.column("text")))
                 at, _, _ = text.places()
                 grams = text.grams[at]
@@ -128,7 +131,7 @@ def _shared_places(note: list[bytes], replies: dict[int, bytes]) -> dict:
 def _send_strings(docs: DataFrame, splitters: np.ndarray) -> DataFrame:
     def ask(batches):
         for batch in batches:
-            for part in slices(batch.sort_by("doc_id"), limit=2 << 20):
+            for part in slices(batch.sort_by("doc_id"), limit=_SLICE_BYTES):
                 text = _Text(_texts(part.column("text")))
                 at, first, last = text.places()
                 owner = np.searchsorted(text.ends, at, side="right")
@@ -145,8 +148,9 @@ def _send_strings(docs: DataFrame, splitters: np.ndarray) -> DataFrame:
                 number[order] = np.arange(len(one))
                 begins, ends = first[sent].tolist(), (last[sent] + LENGTH).tolist()
                 count, smallest = (last - first + 1).astype(np.uint8)[sent], ids[owner[sent]]
+                share = (text.grams[at[sent]] >> np.uint64(40)).astype(np.uint8)
                 bodies = [
-                    (b, [b"".join([text.data[x:y] for x, y in zip(begins[s], ends[s])]), count[s], smallest[s]]) for b, s in stretches
+                    (b, [b"".join([text.data[x:y] for x, y in zip(begins[s], ends[s])]), count[s], smallest[s], share[s]]) for b, s in stretches
                 ]
                 note = [
                     ids, part.column("key").to_numpy(), owner.astype(np.int32), (first - text.begins[owner]).astype(np.int32),
@@ -171,10 +175,24 @@ def _multikey_order(lead: np.ndarray, rest: np.ndarray) -> np.ndarray:
 
 def _earlier_strings(bodies: list[list[bytes]]) -> list[np.ndarray]:
     """For each stretch of bytes its first and last string that a smaller document has (255: none)."""
-    counts = np.concatenate([np.frombuffer(b[1], np.uint8) for b in bodies]).astype(np.int64)
-    docs = np.concatenate([np.frombuffer(b[2], np.int64) for b in bodies])
-    text = _Text([b"".join(b[0] for b in bodies)])
-    begins = np.concatenate([[0], np.cumsum(counts + LENGTH - 1)[:-1]])
+    counts, docs, share = (np.concatenate([np.frombuffer(b[i], t) for b in bodies]) for i, t in ((1, np.uint8), (2, np.int64), (3, np.uint8)))
+    counts, data = counts.astype(np.int64), np.frombuffer(b"".join(b[0] for b in bodies), np.uint8)
+    sizes = counts + LENGTH - 1
+    begins = np.cumsum(sizes) - sizes
+    found = np.empty((len(counts), 2), np.uint8)
+    # Equal strings have equal places and so equal shares: one share at a time bounds the memory.
+    turns = min(256, int(counts.sum()) // _SORTED + 1)
+    for turn in range(turns):
+        own = np.flatnonzero(share % turns == turn)
+        if len(own):
+            inner = np.arange(sizes[own].sum()) - np.repeat(np.cumsum(sizes[own]) - sizes[own], sizes[own])
+            found[own] = _earlier(data[np.repeat(begins[own], sizes[own]) + inner].tobytes(), counts[own], docs[own])
+    return np.split(found, np.cumsum([len(b[1]) for b in bodies])[:-1])
+
+
+def _earlier(data: bytes, counts: np.ndarray, docs: np.ndarray) -> np.ndarray:
+    text = _Text([data])
+    begins = np.cumsum(counts + LENGTH - 1) - counts - LENGTH + 1
     inner = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
     start = np.repeat(begins, counts) + inner
     lead, rest, doc = text.words[start].byteswap(), text.hashes()[start], np.repeat(docs, counts)
@@ -186,8 +204,7 @@ def _earlier_strings(bodies: list[list[bytes]]) -> list[np.ndarray]:
     heads = np.cumsum(counts) - counts
     first = np.minimum.reduceat(np.where(earlier, inner, 255), heads)
     last = np.maximum.reduceat(np.where(earlier, inner, -1), heads)
-    found = np.stack([first, np.where(last < 0, 255, last)], 1).astype(np.uint8)
-    return np.split(found, np.cumsum([len(b[1]) for b in bodies])[:-1])
+    return np.stack([first, np.where(last < 0, 255, last)], 1).astype(np.uint8)
 
 
 def _spans(note: list[bytes], replies: dict[int, bytes]) -> dict:
