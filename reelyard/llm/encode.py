@@ -13,47 +13,70 @@ import re
 import numpy as np
 from pyspark.sql import SparkSession
 
-KEPT = 500_000
+KEPT = 1_500_000
 
 # White space as the tokenizers' split patterns know it.
 _SPACE = "\t-\r \x85\xa0  -     　"
+# A word up to white space or a sign; blanks before the last one; anything else up to white space.
+# The lower case of "İ" ends with a mark that joins the sign after it, so it ends no word.
 _CHUNK = re.compile(
-    rf"[{_SPACE}]?[^\W_]+(?=[!-&(-/:-@\[-`{{-~])|[{_SPACE}]+(?=[{_SPACE}][^{_SPACE}])|[{_SPACE}]?[^{_SPACE}]+|[{_SPACE}]+"
+    rf"[{_SPACE}]?[^\W_İ]++(?=[{_SPACE}!-&(-/:-@\[-`{{-~]|\Z)|[{_SPACE}]+(?=[{_SPACE}][^{_SPACE}])|[{_SPACE}]?[^{_SPACE}]+|[{_SPACE}]+"
 )
 
 _encoders: dict[str, ChunkEncoder] = {}
 
 
-class ChunkEncoder:
-    """Encodes texts as little-endian unsigned 32-bit token ids."""
+class ChunkEncoder(dict):
+    """Encodes texts as little-endian unsigned 32-bit token ids; holds the ids of known chunks."""
 
     def __init__(self, definition: str) -> None:
         from tokenizers import Tokenizer
 
+        super().__init__()
         self._tokenizer = Tokenizer.from_str(definition)
-        self._added = [t.content.lower() for t in self._tokenizer.get_added_tokens_decoder().values()]
-        self._known: dict[str, bytes] = {}
-
-    def _encoded(self, texts: list[str]) -> list[bytes]:
-        found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, "<u4").tobytes() for e in found]
-
-    def __call__(self, texts: list[str | None]) -> list[bytes]:
+        added = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
+        self._added = re.compile("|".join(map(re.escape, added)) or r"(?!)", re.IGNORECASE)
+        # Signs at the start of an added token are quick to look for and seldom there.
+        self._marks = {re.match(r"\W*", token)[0] for token in added}
+        self._ids = [np.array(i, "<u4").tobytes() for i in range(self._tokenizer.get_vocab_size())]
+        self._tokenize = self._tokenizer.model.tokenize
+        self._lead, self._lowers = {lead: self._written(lead) for lead in ("", " ")}, self._pieces("aWoRD") == ["aword"]
+
+    def _pieces(self, text: str) -> list[str]:
+        """The pieces that the tokenizer's model gets for a text."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        normal = normalizer.normalize_str(text) if normalizer else text
+        return [piece for piece, _ in splitter.pre_tokenize_str(normal)] if splitter else []
+
+    def _written(self, lead: str) -> str | None:
+        """What stands for ``lead`` before a word of ASCII letters, or None if such a word is not one piece."""
+        pieces = self._pieces(lead + "aWoRD")
+        return pieces[0][:-5] if len(pieces) == 1 and pieces[0].lower().endswith("aword") else None
+
+    def _whole(self, text: str) -> bytes:
+        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+
+    def __missing__(self, chunk: str) -> bytes:
+        """Most new chunks are plain words, which the model can have as they are."""
+        word = chunk[1:] if chunk[0] == " " else chunk
+        lead = self._lead[chunk[: len(chunk) - len(word)]]
+        if lead is not None and word.isascii() and word.isalpha():
+            ids = b"".join([self._ids[token.id] for token in self._tokenize(lead + (word.lower() if self._lowers else word))])
+        else:
+            ids = self._whole(chunk)
+        if len(self) >= KEPT:
+            self.clear()
+        self[chunk] = ids
+        return ids
+
+    def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text; a null text is empty."""
         out = []
         for text in texts:
-            lowered = text.lower() if text else ""
-            if any(token in lowered for token in self._added):
-                out.append(self._encoded([text])[0])
-                continue
-            chunks = _CHUNK.findall(text or "")
-            new = [c for c in set(chunks) if c not in self._known]
-            if new:
-                if len(self._known) + len(new) > KEPT:
-                    self._known.clear()
-                    new = list(set(chunks))
-                self._known.update(zip(new, self._encoded(new)))
-            out.append(b"".join(map(self._known.__getitem__, chunks)))
+            if text and any(mark in text for mark in self._marks) and self._added.search(text):
+                out.append(self._whole(text))
+            else:
+                out.append(b"".join(map(self.__getitem__, _CHUNK.findall(text or ""))))
         return out
 
 

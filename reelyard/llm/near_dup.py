@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelyard.llm.words import combine, hashed_words, mix, slices
+from reelyard.llm.words import combine, hashed_words, mix, slices, small_batches
 from reelyard.llm.work import settle
 from reelyard.operators.graph import connected_components
 
@@ -72,7 +72,7 @@ def sketch_documents(docs: DataFrame, words: int = 5, retained: int = RETAINED)
                     ["doc_id", "n_shingles", "set_id", "sketch"],
                 )
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
+    return small_batches(docs).select(F.col("doc_id").cast("long"), "text").mapInArrow(
         sketches, "doc_id long, n_shingles long, set_id binary, sketch array<long>"
     )
 

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelyard.llm.encode import SharedTokenizer
-from reelyard.llm.words import slices
+from reelyard.llm.words import slices, small_batches
 from reelyard.llm.work import attach, settle
 
 _BUCKETS = 64
@@ -36,7 +36,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int = 4
     end, step = np.array([end_id], "<u4").tobytes(), 4 * capacity
 
     def cut(batches):
-        encode = shared.encoder()
+        encode = shared.encoder().encode
         for batch in batches:
             for part in slices(batch):
                 rows = []
@@ -51,7 +51,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int = 4
                 columns = list(zip(*rows))[:count]
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names[:count])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, schema)
+    return small_batches(docs).select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, schema)
 
 
 def plan_sequences(counts: dict[int, int], capacity: int) -> list[tuple[list[int], int]]:

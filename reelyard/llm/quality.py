@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelyard.llm.words import slices
+from reelyard.llm.words import slices, small_batches
 
 FEATURES = 1 << 18
 ORDERS = (1, 2, 3)
@@ -141,7 +141,7 @@ def fit_quality(docs: DataFrame, labelled: DataFrame, per_class: int = 3000) ->
 
     drawn = F.broadcast(sample[0].unionByName(sample[1]))  # at most 2 * per_class rows
     rows = (
-        docs.select("doc_id", "text").join(drawn, "doc_id").select(F.col("doc_id").cast("long"), F.col("quality").cast("int"), "text")
+        small_batches(docs).select("doc_id", "text").join(drawn, "doc_id").select(F.col("doc_id").cast("long"), F.col("quality").cast("int"), "text")
         .mapInArrow(features, "doc_id long, quality int, features array<int>")
         .toArrow()
         .sort_by("doc_id")
@@ -167,4 +167,4 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
 
         return pd.Series(np.concatenate(parts) if parts else np.empty(0))
 
-    return docs.withColumn("score", score(F.col("text")))
+    return small_batches(docs).withColumn("score", score(F.col("text")))

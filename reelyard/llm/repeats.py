@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from reelyard.llm.exchange import MESSAGE, answered, buckets_for, by_bucket, gathered, messages, new_slice
-from reelyard.llm.words import mix, slices
+from reelyard.llm.words import mix, slices, small_batches
 from reelyard.llm.work import attach, settle
 
 LENGTH = 50
@@ -231,7 +231,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     ``spans`` packs the start and end (64-bit integers) of every maximal run of bytes to
     remove; ``key`` is the hash of the text.
     """
-    keyed, buckets = _keyed(docs), buckets_for(docs)
+    keyed, buckets = _keyed(small_batches(docs)), buckets_for(docs)
     counted = settle(_count_places(keyed, buckets), "repeats/places")
     found = gathered(counted, answered(counted, _occur_again), "doc_id long, key long, shared binary", _shared_places)
     shared = settle(found.dropDuplicates(["doc_id", "key"]), "repeats/shared")

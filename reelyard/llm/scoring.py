@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelyard.llm.exchange import MESSAGE, answered, buckets_for, by_bucket, gathered, messages, new_slice
-from reelyard.llm.words import mix, slices
+from reelyard.llm.words import mix, slices, small_batches
 from reelyard.llm.work import settle
 
 #: Kinds of words: the end token, the most frequent words, and one for all others (the last).
@@ -162,7 +162,7 @@ def _send_words(docs: DataFrame, model: KindModel, buckets: int) -> DataFrame:
 
     def ask(batches):
         for batch in batches:
-            for part in slices(batch, limit=8 << 20):
+            for part in slices(batch):
                 own, rows = _Slice.of(part.column("text")), part.num_rows
                 gain, rare = shared.value.gains(own)
                 held = part.column("held_out").to_numpy(zero_copy_only=False)
@@ -224,7 +224,7 @@ def score_texts(docs: DataFrame) -> DataFrame:
     single words with one added to every count.  ``n_known`` counts tokens that the training texts
     have.  A null text is empty and consists of its end.  Without training texts no word is known.
     """
-    rows = docs.select(F.col("doc_id").cast("long"), "text", F.coalesce("held_out", F.lit(True)).alias("held_out"))
+    rows = small_batches(docs).select(F.col("doc_id").cast("long"), "text", F.coalesce("held_out", F.lit(True)).alias("held_out"))
     model = fit_kinds(rows.where(~F.col("held_out")).select("text"))
     sent = settle(_send_words(rows, model, buckets_for(rows)), "scoring/words")
     schema = "doc_id long, held_out boolean, n_tokens long, n_known long, base double, rare double, gain double, new_words long"

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from reelyard.llm.encode import SharedTokenizer
-from reelyard.llm.words import slices
+from reelyard.llm.words import slices, small_batches
 
 SCHEMA = (
     "part int, block int, before long, doc_ids array<long>, lengths array<long>, ranked binary, control binary, data binary"
@@ -79,7 +79,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int) -
     end = np.array([end_id], "<u4").tobytes()
 
     def blocks(batches):
-        encode, part, number, before = shared.encoder(), TaskContext.get().partitionId(), 0, 0
+        encode, part, number, before = shared.encoder().encode, TaskContext.get().partitionId(), 0, 0
         for batch in batches:
             for piece in slices(batch):
                 texts = [ids + end for ids in encode(piece.column("text").to_pylist())]
@@ -91,7 +91,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int) -
                 number, before = number + 1, before + sum(lengths)
 
     order = ["doc_id", "_hash"]
-    rows = docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("_hash"))
+    rows = small_batches(docs).select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("_hash"))
     ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order).drop("_hash")
     ordered.mapInArrow(blocks, SCHEMA).write.parquet(path)
 
