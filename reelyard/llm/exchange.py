@@ -19,6 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelyard.llm.words import give_back
+
 #: ``bucket`` is -1 for what a slice notes for itself; ``body`` holds packed arrays.
 MESSAGE = "slice long, bucket int, body array<binary>"
 _BUCKET_BYTES = 16 << 20
@@ -57,6 +59,7 @@ def answered(sent: DataFrame, answer: Callable[[list[list[bytes]]], list[np.ndar
 
     def run(table: pa.Table) -> pa.Table:
         replies = answer(table.column("body").to_pylist())
+        give_back()
         return pa.table(
             {
                 "slice": table.column("slice"),
@@ -74,6 +77,7 @@ def gathered(sent: DataFrame, replies: DataFrame, schema: str, use: Callable[[li
     def run(table: pa.Table) -> pa.Table:
         bodies = dict(zip(table.column("bucket").to_pylist(), table.column("body").to_pylist()))
         note = bodies.pop(-1)
+        give_back()
         return pa.table(use(note, {bucket: body[0] for bucket, body in bodies.items()}))
 
     return sent.where("bucket < 0").unionByName(replies).groupBy("slice").applyInArrow(run, schema)

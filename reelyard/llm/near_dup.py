@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelyard.llm.words import combine, hashed_words, mix, slices, small_batches
+from reelyard.llm.words import combine, give_back, hashed_words, mix, slices, small_batches
 from reelyard.llm.work import settle
 from reelyard.operators.graph import connected_components
 
@@ -77,7 +77,7 @@ def sketch_documents(docs: DataFrame, words: int = 5, retained: int = RETAINED)
     )
 
 
-class _Forest:
+class Forest:
     """Links between rows 0..n-1, of which only those that join two trees are kept."""
 
     def __init__(self, n: int) -> None:
@@ -112,7 +112,7 @@ def _overlaps(rows: list[np.ndarray]):
 
 def estimated_forest(sketches: list[np.ndarray], sizes: np.ndarray, side: np.ndarray, similarity: float, retained: int) -> list[tuple[int, int]]:
     """Pairs that may reach ``similarity`` by the sketch of their union, as a forest."""
-    forest, own = _Forest(len(sketches)), np.array([len(s) for s in sketches])
+    forest, own = Forest(len(sketches)), np.array([len(s) for s in sketches])
     for row, shared in _overlaps(sketches):
         near = np.flatnonzero((shared > 0) & (np.minimum(sizes, sizes[row]) >= similarity * np.maximum(sizes, sizes[row])))
         near = near[(near > row) & ((side[near] != side[row]) | (side[row] < 0))]
@@ -125,7 +125,7 @@ def estimated_forest(sketches: list[np.ndarray], sizes: np.ndarray, side: np.nda
 
 def exact_forest(sets: list[np.ndarray], side: np.ndarray, percent: int) -> list[tuple[int, int]]:
     """Pairs with ``100 * |intersection| >= percent * |union|``, as a forest."""
-    forest, sizes = _Forest(len(sets)), np.array([len(s) for s in sets])
+    forest, sizes = Forest(len(sets)), np.array([len(s) for s in sets])
     for row, shared in _overlaps(sets):
         alike = np.flatnonzero(100 * shared >= percent * (sizes + sizes[row] - shared))
         forest.join(row, alike[(alike > row) & ((side[alike] != side[row]) | (side[row] < 0))])
@@ -164,6 +164,7 @@ def _forests(tiles: DataFrame, total: int, columns: list[str], links_of) -> Data
             links = links_of(table.slice(start, end - start)) if end - start > 1 else []
             found += [(node[start + a], node[start + b]) for a, b in links]
         pairs = np.array(found, np.int64).reshape(-1, 2)
+        give_back()
         return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
 
     return (

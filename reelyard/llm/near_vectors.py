@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelyard.llm.near_dup import _Forest
+from reelyard.llm.near_dup import Forest
 from reelyard.llm.vectors import matrix, usable
 from reelyard.llm.work import settle
 from reelyard.operators.graph import connected_components
@@ -143,7 +143,7 @@ def _compared(table: pa.Table, least: float) -> pa.Table:
         return pa.table({"vec_id": pa.array([], pa.int64()), "links": pa.array([], pa.int64()), "other": pa.array([], pa.int64())})
     found = SmallWorld.build(vectors[filed]).within(vectors[asked], least)
     distinct, node = np.unique(ids, return_inverse=True)
-    forest, counts = _Forest(len(distinct)), []
+    forest, counts = Forest(len(distinct)), []
     for query, rows in zip(asked.tolist(), found):
         others = node[filed[rows]]
         others = others[others != node[query]]

@@ -7,6 +7,7 @@ everything after that is arithmetic on whole arrays.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,6 +28,14 @@ def small_batches(docs: DataFrame) -> DataFrame:
     return docs
 
 
+def give_back() -> None:
+    """Return freed memory to the system; worker processes live on and would keep it."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only the GNU C library has it
+    if trim:
+        trim(0)
+
+
 def slices(batch: pa.RecordBatch, column: str = "text", limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut a batch so that each piece holds at most ``limit`` bytes of text (or one document)."""
     sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
@@ -38,6 +47,7 @@ def slices(batch: pa.RecordBatch, column: str = "text", limit: int = SLICE_BYTES
         held += size
     if batch.num_rows > start:
         yield batch.slice(start)
+    give_back()
 
 
 def mix(values: np.ndarray) -> np.ndarray:
