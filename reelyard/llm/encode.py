@@ -13,7 +13,7 @@ import re
 import numpy as np
 from pyspark.sql import SparkSession
 
-KEPT = 500_000
+KEPT = 250_000
 
 # White space as the tokenizers' split patterns know it.
 _SPACE = "\t-\r \x85\xa0  -     　"

@@ -162,7 +162,7 @@ def _send_words(docs: DataFrame, model: KindModel, buckets: int) -> DataFrame:
 
     def ask(batches):
         for batch in batches:
-            for part in slices(batch):
+            for part in slices(batch, limit=4 << 20):
                 own, rows = _Slice.of(part.column("text")), part.num_rows
                 gain, rare = shared.value.gains(own)
                 held = part.column("held_out").to_numpy(zero_copy_only=False)
