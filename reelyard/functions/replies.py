@@ -16,18 +16,23 @@ REPLY_MEMBERS = {
 }
 REPLY_SCHEMA = ", ".join(f"`{member}` string" for member in REPLY_MEMBERS)
 
-# A whole body that is one JSON object, allowing JSON white space around it.
-_OBJECT_TEXT = r"(?s)^[ \t\n\r]*[{].*[}][ \t\n\r]*$"
+_STRICT = {"allowSingleQuotes": "false"}
 
 
 def parsed_body(body: Column) -> Column:
     """Struct of the kept members as strings; absent members and JSON null are null."""
-    return F.from_json(body, REPLY_SCHEMA)
+    return F.from_json(body, REPLY_SCHEMA, _STRICT)
 
 
 def is_json_object(body: Column) -> Column:
-    """True when the body parses as a JSON object (not an array, scalar, HTML or null)."""
-    return F.coalesce(body.rlike(_OBJECT_TEXT) & F.json_object_keys(body).isNotNull(), F.lit(False))
+    """True when the whole body is exactly one JSON object.
+
+    Spark's parser stops after the first value.  So the body is parsed as the only element of an
+    array and as the only member of an object; nothing else fits both.
+    """
+    element = F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<map<string,string>>", _STRICT)
+    member = F.from_json(F.concat(F.lit('{"body":'), body, F.lit("}")), "map<string,string>", _STRICT)
+    return F.coalesce((F.size(element) == 1) & member.isNotNull(), F.lit(False))
 
 
 def is_hit(http_status: Column, body: Column) -> Column:

@@ -29,11 +29,9 @@ NULL_WORDS = (
     "-1.#QNAN",
 )
 
-# A title ends in a release year when its very last characters are "(", four digits
-# and ")".  White space directly before the bracket (any Unicode white space, so a
-# non-breaking space counts) is not part of the cleaned title.  ``d`` keeps "\r" an
-# ordinary character and ``U`` makes ``\s`` Unicode-aware; ``\z`` is the true end.
-TITLE_YEAR_PATTERN = r"(?dU)^(.*?)\s*[(]([0-9]{4})[)]\z"
+# A release year stands in round brackets as the very last characters of a title.
+_YEAR_ENDING = r"[(][0-9]{4}[)]\z"
+_YEAR_LENGTH = 6
 
 
 def null_words_to_null(col: Column) -> Column:
@@ -42,17 +40,19 @@ def null_words_to_null(col: Column) -> Column:
 
 
 def has_title_year(title: Column) -> Column:
-    return title.rlike(TITLE_YEAR_PATTERN)
+    return title.rlike(_YEAR_ENDING)
 
 
 def clean_title(title: Column) -> Column:
-    """The title without its trailing ``(YYYY)``; the whole title when there is none."""
-    return F.when(has_title_year(title), F.regexp_extract(title, TITLE_YEAR_PATTERN, 1)).otherwise(title)
+    """The title up to its release year, without white space at the end of it (non-breaking
+    spaces count); the whole title when there is no year."""
+    before = F.substring(title, F.lit(1), F.length(title) - _YEAR_LENGTH)
+    return F.when(has_title_year(title), F.regexp_replace(before, r"(?U)\s+\z", "")).otherwise(title)
 
 
 def release_year(title: Column) -> Column:
-    """The trailing four-digit year as an int, null when the title has none."""
-    return F.when(has_title_year(title), F.regexp_extract(title, TITLE_YEAR_PATTERN, 2).cast("int"))
+    """The four-digit year that ends the title, as an int; null when there is none."""
+    return F.when(has_title_year(title), F.substring(title, -5, 4).cast("int"))
 
 
 def request_year(year: Column) -> Column:

@@ -180,6 +180,9 @@ def movie_catalog_history(
     )
     if existing is None:
         return _versions(fresh, bucket_lines)
+    # Lines up to the current version are in the history already; a repeated batch adds nothing.
+    known = existing.where("is_current").select("movie_id", F.col("valid_from_line").alias("_known"))
+    fresh = fresh.join(known, "movie_id", "left").where("_known is null or line_no > _known").drop("_known")
     touched = fresh.select("movie_id").distinct()
     seeds = existing.where("is_current").join(touched, "movie_id", "left_semi").select(
         "movie_id",

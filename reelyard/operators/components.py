@@ -1,11 +1,8 @@
 """Connected components of catalogue lines that describe the same film.
 
 Lines are linked through shared groups (a film id, or a normalised title with its
-year) rather than through explicit line pairs, so a group of n lines costs n
-memberships instead of n² edges.  Labels (the smallest line number reachable)
-spread through groups by min-aggregations, which Spark combines partially before
-each shuffle.  Every round's labels are checkpointed to the shared folder, which
-cuts the lineage and lets a lost executor resume from the last round.
+year): each line is linked to the first line of its group, so a group of n lines costs n
+links instead of n².  Clusters are the connected components, whatever their length.
 """
 
 from __future__ import annotations
@@ -15,8 +12,7 @@ from pyspark.sql import functions as F
 
 from reelyard.functions.text import normalised_title
 from reelyard.operators.catalog import with_title_year
-
-MAX_ROUNDS = 100
+from reelyard.operators.graph import connected_components
 
 
 def line_groups(catalog: DataFrame) -> DataFrame:
@@ -32,33 +28,13 @@ def line_groups(catalog: DataFrame) -> DataFrame:
     return by_id.unionByName(by_title)
 
 
-def connected_labels(nodes: DataFrame, memberships: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """Smallest node id in each node's component (``node``, ``label``).
-
-    ``nodes`` has a ``node`` column; ``memberships`` links ``node`` to ``grp``.
-    """
-    labels = nodes.select("node", F.col("node").alias("label")).checkpoint()
-    for _ in range(max_rounds):
-        group_min = memberships.join(labels, "node").groupBy("grp").agg(F.min("label").alias("label"))
-        offered = memberships.join(group_min, "grp").select("node", "label")
-        updated = (
-            labels.unionByName(offered).groupBy("node").agg(F.min("label").alias("label")).checkpoint()
-        )
-        changed = updated.join(labels.withColumnRenamed("label", "previous"), "node").where(
-            F.col("label") < F.col("previous")
-        )
-        labels = updated
-        if changed.limit(1).count() == 0:
-            return labels
-    raise RuntimeError(f"components did not settle within {max_rounds} rounds")
-
-
 def duplicate_line_clusters(catalog: DataFrame) -> DataFrame:
     """Per line: the cluster it belongs to (smallest line number) and the cluster size."""
-    nodes = catalog.select(F.col("line_no").alias("node"))
-    memberships = line_groups(catalog).withColumnRenamed("line_no", "node")
-    labels = connected_labels(nodes, memberships)
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
-    return labels.join(sizes, "label").select(
-        F.col("node").alias("line_no"), F.col("label").alias("cluster_id"), "cluster_size"
-    )
+    memberships = line_groups(catalog).checkpoint()
+    first = memberships.groupBy("grp").agg(F.min("line_no").alias("first"))
+    links = memberships.join(first, "grp").select("line_no", "first")
+    components = connected_components(links)
+    cluster = F.coalesce("component", "line_no").alias("cluster_id")
+    labels = catalog.select("line_no").join(components, F.col("line_no") == F.col("node"), "left").select("line_no", cluster)
+    sizes = labels.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("cluster_size"))
+    return labels.join(sizes, "cluster_id").select("line_no", "cluster_id", "cluster_size")

@@ -22,9 +22,12 @@ def dense_sequence(df: DataFrame, order: list[Column], name: str, start: int = 1
     Rows that tie on every ordering column receive consecutive numbers in an
     unspecified order, so order by all output columns when ties must not matter.
     """
+    # Both reads below must see the same partitions, so the sorted rows are stored once.
     ordered = df.orderBy(*order)
-    tagged = ordered.withColumn("_seq_part", F.spark_partition_id()).withColumn(
-        "_seq_mono", F.monotonically_increasing_id()
+    tagged = (
+        ordered.withColumn("_seq_part", F.spark_partition_id())
+        .withColumn("_seq_mono", F.monotonically_increasing_id())
+        .checkpoint()
     )
     sizes = tagged.groupBy("_seq_part").agg(F.count(F.lit(1)).alias("_seq_rows"))
     before = Window.orderBy("_seq_part").rowsBetween(Window.unboundedPreceding, -1)

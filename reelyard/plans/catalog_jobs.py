@@ -13,7 +13,8 @@ from reelyard.operators import catalog as cat
 from reelyard.operators import genres as gen
 from reelyard.operators.components import duplicate_line_clusters
 from reelyard.operators.integrity import repeated_keys
-from reelyard.plans import inputs
+from reelyard.plans import inputs, merges
+from reelyard.session import work_dir
 
 
 def scan_movie_catalog(spark: SparkSession, root: str) -> DataFrame:
@@ -41,14 +42,14 @@ def catalog_duplicate_ids(spark: SparkSession, root: str) -> DataFrame:
     return cat.catalog_duplicate_ids(inputs.catalog(spark, root))
 
 
-def movie_catalog_upsert(spark: SparkSession, root: str) -> DataFrame:
-    """The film table after merging every catalogue line (a later line replaces)."""
-    return cat.movie_catalog_upsert(inputs.catalog(spark, root))
+def movie_catalog_upsert(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Merge every catalogue line into the film table under ``store`` (a later line replaces)."""
+    return merges.upsert_films(spark, store or work_dir(spark, "films"), inputs.catalog(spark, root))
 
 
-def movie_catalog_history(spark: SparkSession, root: str) -> DataFrame:
-    """Every version of each film, one row per change of title or genres."""
-    return cat.movie_catalog_history(inputs.catalog(spark, root))
+def movie_catalog_history(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Merge every catalogue line into the film history under ``store``: one row per change of title or genres."""
+    return merges.extend_history(spark, store or work_dir(spark, "film-history"), inputs.catalog(spark, root))
 
 
 def remake_title_groups(spark: SparkSession, root: str) -> DataFrame:

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from reelyard.operators import enrichment as enr
 from reelyard.operators.ratings import mean_of, per_movie_stats
 from reelyard.plans import inputs
+from reelyard.session import work_dir
+from reelyard.sources.sinks import read_current, write_table_set
 
 
 def build_lookup_requests(spark: SparkSession, root: str, cap: int | None = enr.DEFAULT_LOOKUP_CAP) -> DataFrame:
@@ -39,9 +41,11 @@ def enriched_catalog(spark: SparkSession, root: str, cap: int | None = None) ->
     return enr.enrich_catalog(inputs.catalog(spark, root), inputs.replies(spark, root), cap)
 
 
-def movie_enrichment_full_refresh(spark: SparkSession, root: str) -> DataFrame:
-    """The movies table with every catalogue line looked up (no cap)."""
-    return enriched_catalog(spark, root, cap=None)
+def movie_enrichment_full_refresh(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Replace the movies table under ``store`` as one unit, with every catalogue line looked up (no cap)."""
+    store = store or work_dir(spark, "movies-refresh")
+    write_table_set(spark, {"movies": enriched_catalog(spark, root, cap=None)}, store)
+    return read_current(spark, store, "movies")
 
 
 def imdb_id_conflicts(spark: SparkSession, root: str) -> DataFrame:

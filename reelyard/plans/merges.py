@@ -38,15 +38,20 @@ def merge_ratings(spark: SparkSession, store: str, valid_lines: DataFrame) -> Da
     """Merge valid rating lines into the current-ratings table: newer lines replace, older are ignored.
 
     The stored table keeps the winning line's file and line number to break ties in
-    later merges; lines already merged must not be merged again.
+    later merges.  The store also lists the files it has merged; lines of those are left out,
+    so a repeated batch changes nothing.  A batch therefore holds whole files.
     """
+    existing, merged_files = _existing(spark, store, "current"), _existing(spark, store, "files")
+    files = valid_lines.select("src_file").distinct()
+    if merged_files is not None:
+        valid_lines = valid_lines.join(merged_files, "src_file", "left_anti")
+        files = files.unionByName(merged_files).distinct()
     winner = F.max(F.struct("timestamp", "src_file", "src_line", "rating")).alias("w")
     fresh = valid_lines.groupBy("user_id", "movie_id").agg(winner, F.count(F.lit(1)).alias("rating_lines")).select(
         "user_id", "movie_id", "w.rating", "w.timestamp", "w.src_file", "w.src_line", "rating_lines"
     )
-    existing = _existing(spark, store, "current")
     merged = fresh if existing is None else merge_current_ratings(existing, fresh)
-    write_table_set(spark, {"current": merged}, store)
+    write_table_set(spark, {"current": merged, "files": files}, store)
     return read_current(spark, store, "current")
 
 

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelyard.functions.time import epoch_to_timestamp, month_start, week_start
 from reelyard.operators import ratings as rt
 from reelyard.operators.integrity import missing_parents
-from reelyard.plans import inputs
+from reelyard.plans import inputs, merges
 from reelyard.session import work_dir
 from reelyard.sources.sinks import write_table_set
 
@@ -68,13 +70,15 @@ def rating_file_audit(spark: SparkSession, root: str) -> DataFrame:
     return rt.rating_file_audit(inputs.ratings(spark, root))
 
 
-def latest_rating_per_user_movie(spark: SparkSession, root: str) -> DataFrame:
-    """Current rating of each user for each film."""
-    return rt.latest_rating_per_user_movie(inputs.valid(spark, root))
+def latest_rating_per_user_movie(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Merge all valid lines into the current ratings under ``store``: one per user and film."""
+    merged = merges.merge_ratings(spark, store or work_dir(spark, "current-ratings"), inputs.valid(spark, root))
+    return merges.current_ratings_view(merged)
 
 
-def rating_sample_per_file(spark: SparkSession, root: str, size: int = 20, seed: int = 17) -> DataFrame:
-    """A fixed-size uniform sample of valid lines from every rating file."""
+def rating_sample_per_file(spark: SparkSession, root: str, size: int = 20, seed: int | None = None) -> DataFrame:
+    """A fixed-size uniform sample of valid lines from every rating file; a new one each time unless seeded."""
+    seed = secrets.randbits(31) if seed is None else seed
     return rt.rating_sample_per_file(inputs.valid(spark, root), size, seed)
 
 

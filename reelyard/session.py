@@ -2,7 +2,7 @@
 
 Every job runs on whatever ``SparkSession`` it is given.  ``configure`` applies the
 settings the jobs are designed around (adaptive execution, skew-join splitting,
-UTC time, broadcast decisions made from measured sizes only), and ``work_dir``
+UTC time), and ``work_dir``
 hands out fresh folders under the cluster's shared checkpoint folder for jobs that
 write intermediate or final tables.
 """
@@ -13,16 +13,12 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings the jobs rely on.  Static broadcast planning is switched off so that a
-# join side is broadcast only after adaptive execution has measured its real size
-# (``spark.sql.adaptive.autoBroadcastJoinThreshold``); larger sides fall back to a
-# sort-merge join whose skewed partitions adaptive execution splits.
+# Settings the jobs rely on.  Broadcast thresholds stay as the cluster has them: small sides are
+# broadcast, larger ones take a sort-merge join whose skewed partitions adaptive execution splits.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.autoBroadcastJoinThreshold": "32MB",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
 }

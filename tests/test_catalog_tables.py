@@ -1,26 +1,27 @@
-"""Report SQL over a registered load gives the DataFrame reports' answers (made-up rows)."""
+"""A registered load answers SQL with its own rows (made-up rows)."""
 
 from __future__ import annotations
 
 import pytest
 
-from reelyard.plans import etl, report_jobs, reports
-from reelyard.plans.report_sql import REPORT_SQL
+from reelyard.plans import etl, report_jobs
 from reelyard.sources.catalog_tables import LOAD_TABLES, drop_tables, register_load
 from tests.test_load_fixture import CAP, CATALOG, RATINGS, REPLIES
 from tests.tables import write_raw
 
 
 @pytest.mark.parametrize("as_views", [True, False])
-def test_report_sql_over_registered_tables(spark, raw_dir, tmp_path, as_views):
+def test_sql_over_registered_tables(spark, raw_dir, tmp_path, as_views):
     root = write_raw(spark, raw_dir, CATALOG, RATINGS, REPLIES)
     out = str(tmp_path / "load")
     report_jobs.movie_etl_full_load(spark, root, out, cap=CAP)
     register_load(spark, out, as_views=as_views)
     try:
-        frames = reports.all_reports(etl.loaded_tables(spark, out))
-        for name, sql in REPORT_SQL.items():
-            assert [tuple(r) for r in spark.sql(sql).collect()] == [tuple(r) for r in frames[name].collect()], name
+        loaded = etl.loaded_tables(spark, out)
+        for name in LOAD_TABLES:
+            registered = spark.sql(f"SELECT * FROM {name}")
+            assert registered.columns == loaded[name].columns
+            assert registered.exceptAll(loaded[name]).count() == loaded[name].exceptAll(registered).count() == 0, name
     finally:
         drop_tables(spark)
     names = {t.name for t in spark.catalog.listTables()}

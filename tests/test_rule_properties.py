@@ -23,7 +23,7 @@ YEAR_RULE = re.compile(r"(.*?)\s*\(([0-9]{4})\)\Z", re.S)
 
 def expected_title(title: str):
     match = YEAR_RULE.fullmatch(title)
-    if not match or "\n" in match.group(1):
+    if not match:
         return title, None
     return match.group(1), int(match.group(2))
 
