@@ -55,7 +55,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame
 
 def pack(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Token ids of every document, in pieces with their places in sequences of 4096 tokens."""
-    return pack_documents(docs, tokenizer_file("word_bpe_49k.json"), end_id=1, with_ids=True)
+    return pack_documents(docs, tokenizer_file("word_bpe_49k.json"), end_id=1, with_ids=True, kept=200_000)
 
 
 STAGES = [

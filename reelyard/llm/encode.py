@@ -2,7 +2,8 @@
 
 A tokenizer never joins characters across certain places: where white space follows a
 word, and where an ASCII sign follows a letter or digit.  Texts are cut there, and each
-distinct chunk is encoded once per worker process and kept, up to ``KEPT`` chunks.
+distinct chunk is encoded once per worker process and kept, up to ``KEPT`` chunks (about 200
+bytes each).
 A text that holds one of the tokenizer's added tokens is encoded in one go instead.
 """
 
@@ -13,7 +14,7 @@ import re
 import numpy as np
 from pyspark.sql import SparkSession
 
-KEPT = 250_000
+KEPT = 600_000
 
 # White space as the tokenizers' split patterns know it.
 _SPACE = "\t-\r \x85\xa0  -     　"
@@ -29,10 +30,11 @@ _encoders: dict[str, ChunkEncoder] = {}
 class ChunkEncoder(dict):
     """Encodes texts as little-endian unsigned 32-bit token ids; holds the ids of known chunks."""
 
-    def __init__(self, definition: str) -> None:
+    def __init__(self, definition: str, kept: int = KEPT) -> None:
         from tokenizers import Tokenizer
 
         super().__init__()
+        self._kept = kept
         self._tokenizer = Tokenizer.from_str(definition)
         added = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
         self._added = re.compile("|".join(map(re.escape, added)) or r"(?!)", re.IGNORECASE)
@@ -64,7 +66,7 @@ class ChunkEncoder(dict):
             ids = b"".join([self._ids[token.id] for token in self._tokenize(lead + (word.lower() if self._lowers else word))])
         else:
             ids = self._whole(chunk)
-        if len(self) >= KEPT:
+        if len(self) >= self._kept:
             self.clear()
         self[chunk] = ids
         return ids
@@ -83,14 +85,14 @@ class ChunkEncoder(dict):
 class SharedTokenizer:
     """The tokenizer file at ``path``, read once and sent to every worker."""
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, kept: int = KEPT) -> None:
         with open(path, encoding="utf-8") as file:
             self._definition = spark.sparkContext.broadcast(file.read())
-        self._path = path
+        self._path, self._kept = path, kept
 
     def encoder(self) -> ChunkEncoder:
         """This process's encoder, with the chunks that it already knows."""
         if self._path not in _encoders:
             _encoders.clear()
-            _encoders[self._path] = ChunkEncoder(self._definition.value)
+            _encoders[self._path] = ChunkEncoder(self._definition.value, self._kept)
         return _encoders[self._path]

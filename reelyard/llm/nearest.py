@@ -43,8 +43,8 @@ class Router:
 def neighbour_graph(vectors: np.ndarray, k: int) -> np.ndarray:
     """For each row its ``k`` rows with the largest inner product."""
     found = []
-    for start in range(0, len(vectors), 1024):
-        near = vectors[start : start + 1024] @ vectors.T
+    for start in range(0, len(vectors), 256):
+        near = vectors[start : start + 256] @ vectors.T
         near[np.arange(len(near)), np.arange(start, start + len(near))] = -np.inf
         found.append(np.argpartition(-near, min(k, near.shape[1] - 1), axis=1)[:, :k])
     return np.concatenate(found)

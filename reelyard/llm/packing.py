@@ -18,20 +18,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelyard.llm.encode import SharedTokenizer
+from reelyard.llm.encode import KEPT, SharedTokenizer
 from reelyard.llm.words import slices, small_batches
 from reelyard.llm.work import attach, settle
 
 _BUCKETS = 64
 
 
-def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int = 4096, with_ids: bool = False) -> DataFrame:
+def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int = 4096, with_ids: bool = False, kept: int = KEPT) -> DataFrame:
     """``doc_id, piece, start, length, ids_crc32`` (and ``ids``) for every document.
 
     A document is its token ids and ``end_id``; only one longer than ``capacity`` is cut, into
     pieces of that length, of which the last may be shorter.  A null text is an empty one.
     """
-    shared = SharedTokenizer(docs.sparkSession, tokenizer)
+    shared = SharedTokenizer(docs.sparkSession, tokenizer, kept)
     schema = "doc_id long, piece int, start long, length long, ids_crc32 long" + ", ids binary" * with_ids
     end, step = np.array([end_id], "<u4").tobytes(), 4 * capacity
 
@@ -136,13 +136,13 @@ def pack_sequences(pieces: DataFrame, capacity: int, order: list[str]) -> DataFr
     )
 
 
-def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, capacity: int = 4096, with_ids: bool = False) -> DataFrame:
+def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, capacity: int = 4096, with_ids: bool = False, kept: int = KEPT) -> DataFrame:
     """Every document's pieces with their places in sequences of at most ``capacity`` tokens.
 
     ``with_ids`` adds the token ids of each piece, packed as unsigned 32-bit integers.  Only the
-    pieces' lengths are moved to find their places.
+    pieces' lengths are moved to find their places.  Workers remember the ids of ``kept`` chunks of text.
     """
-    numbered = token_pieces(docs, tokenizer, end_id, capacity, with_ids).withColumn("_number", F.monotonically_increasing_id())
+    numbered = token_pieces(docs, tokenizer, end_id, capacity, with_ids, kept).withColumn("_number", F.monotonically_increasing_id())
     pieces = settle(numbered, "packing/pieces")
     places = settle(pack_sequences(pieces.select("_number", "length"), capacity, ["_number"]).drop("length"), "packing/places")
     return attach(pieces, places, ["_number"], "inner").drop("_number")
