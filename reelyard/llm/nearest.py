@@ -42,7 +42,7 @@ class Router:
 
 def neighbour_graph(vectors: np.ndarray, k: int) -> np.ndarray:
     """For each row its ``k`` rows with the largest inner product."""
-    found = []
+    found, vectors = [], vectors.astype(np.float32)
     for start in range(0, len(vectors), 256):
         near = vectors[start : start + 256] @ vectors.T
         near[np.arange(len(near)), np.arange(start, start + len(near))] = -np.inf
