@@ -128,6 +128,17 @@ def _shared_places(note: list[bytes], replies: dict[int, bytes]) -> dict:
     return {"doc_id": ids[hit], "key": keys[hit], "shared": pa.array([np.packbits(flags[i]).tobytes() for i in hit], pa.binary())}
 
 
+def _packed(stretches: list[bytes]) -> bytes:
+    """Stretches of bytes end to end, compressed: they are written once and moved once."""
+    return pa.compress(b"".join(stretches), codec="zstd", asbytes=True)
+
+
+def _unpacked(packed: bytes, counts: bytes) -> bytes:
+    """The stretches again; ``counts`` says how many strings start in each."""
+    size = int(np.frombuffer(counts, np.uint8).sum(dtype=np.int64)) + len(counts) * (LENGTH - 1)
+    return pa.decompress(packed, decompressed_size=size, codec="zstd", asbytes=True)
+
+
 def _send_strings(docs: DataFrame, splitters: np.ndarray) -> DataFrame:
     def ask(batches):
         for batch in batches:
@@ -150,7 +161,7 @@ def _send_strings(docs: DataFrame, splitters: np.ndarray) -> DataFrame:
                 count, smallest = (last - first + 1).astype(np.uint8)[sent], ids[owner[sent]]
                 share = (text.grams[at[sent]] >> np.uint64(40)).astype(np.uint8)
                 bodies = [
-                    (b, [b"".join([text.data[x:y] for x, y in zip(begins[s], ends[s])]), count[s], smallest[s], share[s]]) for b, s in stretches
+                    (b, [_packed([text.data[x:y] for x, y in zip(begins[s], ends[s])]), count[s], smallest[s], share[s]]) for b, s in stretches
                 ]
                 note = [
                     ids, part.column("key").to_numpy(), owner.astype(np.int32), (first - text.begins[owner]).astype(np.int32),
@@ -176,7 +187,7 @@ def _multikey_order(lead: np.ndarray, rest: np.ndarray) -> np.ndarray:
 def _earlier_strings(bodies: list[list[bytes]]) -> list[np.ndarray]:
     """For each stretch of bytes its first and last string that a smaller document has (255: none)."""
     counts, docs, share = (np.concatenate([np.frombuffer(b[i], t) for b in bodies]) for i, t in ((1, np.uint8), (2, np.int64), (3, np.uint8)))
-    counts, data = counts.astype(np.int64), np.frombuffer(b"".join(b[0] for b in bodies), np.uint8)
+    counts, data = counts.astype(np.int64), np.frombuffer(b"".join(_unpacked(b[0], b[1]) for b in bodies), np.uint8)
     sizes = counts + LENGTH - 1
     begins = np.cumsum(sizes) - sizes
     found = np.empty((len(counts), 2), np.uint8)
