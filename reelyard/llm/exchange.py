@@ -29,7 +29,7 @@ _BUCKET_BYTES = 16 << 20
 def buckets_for(docs: DataFrame) -> int:
     """Buckets in proportion to the bytes of text, so that each one fits a task."""
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    return min(1 << 15, max(8, -(-size // _BUCKET_BYTES)))
+    return max(8, -(-size // _BUCKET_BYTES))
 
 
 def new_slice() -> int:

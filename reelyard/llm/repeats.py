@@ -18,7 +18,7 @@ place, and neighbouring strings mostly share theirs, so one sampled suffix stand
 
 from __future__ import annotations
 
-import hashlib
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -100,7 +100,7 @@ def _count_places(docs: DataFrame, buckets: int) -> DataFrame:
                 text = _Text(_texts(part.column("text")))
                 at, _, _ = text.places()
                 grams = text.grams[at]
-                bucket = (grams % np.uint64(buckets)).astype(np.uint16)
+                bucket = (grams % np.uint64(buckets)).astype(np.min_scalar_type(buckets))
                 order, stretches = by_bucket(bucket)
                 owned = np.diff(np.searchsorted(at, np.concatenate([text.begins, text.ends[-1:]])))
                 sample = text.words[at[:: max(1, len(at) // _SAMPLED)]].byteswap()
@@ -117,8 +117,8 @@ def _occur_again(bodies: list[list[bytes]]) -> list[np.ndarray]:
     return np.split(counts[inverse] > 1, np.cumsum([len(v) for v in values])[:-1])
 
 
-def _shared_places(note: list[bytes], replies: dict[int, bytes]) -> dict:
-    ids, keys, owned, bucket = (np.frombuffer(b, t) for b, t in zip(note, (np.int64, np.int64, np.int64, np.uint16)))
+def _shared_places(note: list[bytes], replies: dict[int, bytes], bucket_type: np.dtype) -> dict:
+    ids, keys, owned, bucket = (np.frombuffer(b, t) for b, t in zip(note, (np.int64, np.int64, np.int64, bucket_type)))
     order, stretches = by_bucket(bucket)
     again = np.zeros(len(bucket), bool)
     for b, stretch in stretches:
@@ -139,7 +139,10 @@ def _unpacked(packed: bytes, counts: bytes) -> bytes:
     return pa.decompress(packed, decompressed_size=size, codec="zstd", asbytes=True)
 
 
-def _send_strings(docs: DataFrame, splitters: np.ndarray) -> DataFrame:
+def _send_strings(docs: DataFrame, splitters: np.ndarray, buckets: int) -> DataFrame:
+    # The sample gives some thousand ranges; a larger corpus splits each by the hash at the place.
+    parts = max(1, buckets // (len(splitters) + 1))
+
     def ask(batches):
         for batch in batches:
             for part in slices(batch.sort_by("doc_id"), limit=_SLICE_BYTES):
@@ -153,7 +156,8 @@ def _send_strings(docs: DataFrame, splitters: np.ndarray) -> DataFrame:
                 # The first and the last string cover everything between them.
                 around = mix(hashes[first] * _PRIME[0] + hashes[last] * _PRIME[1] + (last - first).astype(np.uint64))
                 _, one, which = np.unique(around, return_index=True, return_inverse=True)
-                order, stretches = by_bucket(np.searchsorted(splitters, text.words[at[one]].byteswap(), side="right"))
+                ranges = np.searchsorted(splitters, text.words[at[one]].byteswap(), side="right")
+                order, stretches = by_bucket(ranges * parts + (text.grams[at[one]] % np.uint64(parts)).astype(np.int64))
                 sent = one[order]
                 number = np.empty(len(one), np.int32)
                 number[order] = np.arange(len(one))
@@ -244,13 +248,14 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     """
     keyed, buckets = _keyed(small_batches(docs)), buckets_for(docs)
     counted = settle(_count_places(keyed, buckets), "repeats/places")
-    found = gathered(counted, answered(counted, _occur_again), "doc_id long, key long, shared binary", _shared_places)
+    use = partial(_shared_places, bucket_type=np.min_scalar_type(buckets))
+    found = gathered(counted, answered(counted, _occur_again), "doc_id long, key long, shared binary", use)
     shared = settle(found.dropDuplicates(["doc_id", "key"]), "repeats/shared")
     # At most a thousand slices' samples, 32 keys each.
     sample = counted.where("bucket < 0").select(F.element_at("body", 5).alias("keys")).orderBy(F.xxhash64("keys")).limit(1000).collect()
     keys = np.sort(np.concatenate([np.frombuffer(r["keys"], np.uint64) for r in sample] or [np.empty(0, np.uint64)]))
     splitters = np.unique(keys[len(keys) // buckets :: max(1, len(keys) // buckets)])
-    sent = settle(_send_strings(attach(keyed, shared, ["doc_id", "key"], "inner"), splitters), "repeats/strings")
+    sent = settle(_send_strings(attach(keyed, shared, ["doc_id", "key"], "inner"), splitters, buckets), "repeats/strings")
     found = gathered(sent, answered(sent, _earlier_strings), "doc_id long, key long, spans binary", _spans)
     return settle(found.dropDuplicates(["doc_id", "key"]), "repeats/spans")
 

@@ -172,7 +172,7 @@ def _send_words(docs: DataFrame, model: KindModel, buckets: int) -> DataFrame:
                 word, owner = pairs // rows, pairs % rows
                 spread = np.bincount(word, minlength=len(own.hashes))
                 heads = np.cumsum(spread) - spread
-                order, stretches = by_bucket((own.hashes % np.uint64(buckets)).astype(np.uint16))
+                order, stretches = by_bucket((own.hashes % np.uint64(buckets)).astype(np.min_scalar_type(buckets)))
                 bodies = []
                 for bucket, stretch in stretches:
                     sent = order[stretch]

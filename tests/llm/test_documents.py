@@ -15,6 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from reelyard.llm import repeats
 from reelyard.llm.encode import ChunkEncoder
 from reelyard.llm.licences import HINTS, SENTENCES, scan_licences
 from reelyard.llm.mixing import taken_words
@@ -88,7 +89,9 @@ def test_a_large_group_of_copies_is_cut_into_blocks(spark, monkeypatch):
     assert {r["component_id"] for r in found.collect()} == {0}
 
 
-def test_repeats_match_every_string_of_fifty_bytes(docs, empty):
+@pytest.mark.parametrize("buckets", [8, 70_000])
+def test_repeats_match_every_string_of_fifty_bytes(docs, empty, monkeypatch, buckets):
+    monkeypatch.setattr(repeats, "buckets_for", lambda docs: buckets)
     seen, expected = {}, {}
     for doc_id, text, *_ in ROWS:
         data = (text or "").encode()
