@@ -59,37 +59,40 @@ def text_features() -> list:
 
 
 def genre_classifier(examples: DataFrame, top: int = 3, test_share: float = 0.2, seed: int = 11) -> DataFrame:
-    """Learn P(genre | plot) and predict the ``top`` genres of held-out films.
+    """Learn P(genre | plot) and predict the ``top`` genres of every film.
 
-    ``examples`` has ``movie_id, plot, genres`` (array of genre labels).  Films are
-    split into training and held-out sets by a hash of their id.  Training rows are
-    one per (film, genre), so a multinomial logistic regression learns the share of
-    each genre among films with similar plots.  Returns, per held-out film and
-    predicted genre: ``movie_id, rank, genre, probability, actual``.
+    ``examples`` has ``movie_id, plot, genres`` (array of genre labels, empty if unknown).
+    A share of the films, by a hash of their id, is held out from training, so that accuracy
+    can be measured on them.  Training rows are one per (film, genre), so a multinomial
+    logistic regression learns the share of each genre among films with similar plots.
+    Returns, per film and predicted genre: ``movie_id, rank, genre, probability, actual,
+    held_out``, where ``actual`` says whether the film has that genre (null if it has none).
     """
     labels = dense_sequence(
         examples.select(F.explode("genres").alias("genre")).distinct(), [F.col("genre")], "label", start=0
     ).withColumn("label", F.col("label").cast("double"))
     held_out = (F.abs(F.xxhash64(F.lit(seed), "movie_id")) % 1000) < int(test_share * 1000)
     train = examples.where(~held_out).select("movie_id", "plot", F.explode("genres").alias("genre")).join(labels, "genre")
-    test = examples.where(held_out)
     model = Pipeline(stages=text_features() + [LogisticRegression(maxIter=30, regParam=0.01, family="multinomial")]).fit(
         train
     )
-    scored = model.transform(test).select("movie_id", "genres", vector_to_array("probability").alias("p"))
+    scored = model.transform(examples.withColumn("held_out", held_out)).select(
+        "movie_id", "genres", "held_out", vector_to_array("probability").alias("p")
+    )
     ranked = scored.select(
-        "movie_id", "genres", F.posexplode("p").alias("label", "probability")
+        "movie_id", "genres", "held_out", F.posexplode("p").alias("label", "probability")
     ).withColumn("label", F.col("label").cast("double"))
     order = Window.partitionBy("movie_id").orderBy(F.desc("probability"), F.asc("label"))
     return (
         ranked.withColumn("rank", F.row_number().over(order))
         .where(F.col("rank") <= top)
-        .join(F.broadcast(labels), "label")
+        .join(labels, "label")
         .select(
             "movie_id",
             F.col("rank").cast("int"),
             "genre",
             "probability",
-            F.array_contains("genres", F.col("genre")).alias("actual"),
+            F.when(F.size("genres") > 0, F.array_contains("genres", F.col("genre"))).alias("actual"),
+            "held_out",
         )
     )

@@ -1,7 +1,8 @@
 """The full load: catalogue and ratings in, four analytics tables out.
 
 ``build_tables`` declares the four tables lazily; ``full_load`` writes them as one
-unit (see ``reelyard.sources.sinks``).  Nothing is written before every table has
+unit (see ``reelyard.sources.sinks``).  ``load_csv`` goes all the way from the CSV files:
+it asks the lookup service for the films it needs and then loads.  Nothing is written before every table has
 been planned, and a failed write leaves the previous load readable.
 """
 
@@ -10,8 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelyard.operators.enrichment import DEFAULT_LOOKUP_CAP, MOVIE_COLUMNS, enrich_catalog
+from reelyard.operators.catalog import scan_movie_catalog
+from reelyard.operators.enrichment import DEFAULT_LOOKUP_CAP, MOVIE_COLUMNS, enrich_catalog, lookup_requests
 from reelyard.operators.genres import genre_dimension, movie_genre_bridge, split_genre_tokens
+from reelyard.operators.ratings import scan_rating_files
+from reelyard.sources.csv_files import read_catalog_csv, read_rating_csv
+from reelyard.sources.lookup_service import Fetch, capture_replies
 from reelyard.sources.sinks import read_current, write_table_set
 
 # Declared column types of the loaded tables.
@@ -66,6 +71,27 @@ def full_load(
     return write_table_set(spark, build_tables(catalog, ratings, replies, cap), root)
 
 
+def load_csv(
+    spark: SparkSession,
+    catalog_csv: str,
+    ratings_csv: str,
+    reply_store: str,
+    fetch: Fetch,
+    root: str,
+    cap: int | None = DEFAULT_LOOKUP_CAP,
+    calls_per_second: float = 20.0,
+) -> str:
+    """Load the catalogue file and the rating files, looking up the first ``cap`` films.
+
+    Replies are kept in ``reply_store``, so a stopped or repeated load asks only for films that
+    have no answer there.  Returns the committed run folder.
+    """
+    catalog = scan_movie_catalog(read_catalog_csv(spark, catalog_csv))
+    ratings = scan_rating_files(read_rating_csv(spark, ratings_csv))
+    replies = capture_replies(spark, lookup_requests(catalog, cap), reply_store, fetch, calls_per_second)
+    return full_load(spark, catalog, ratings, replies, root, cap)
+
+
 def loaded_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     """The four tables of the newest committed load under ``root``."""
     return {name: read_current(spark, root, name) for name in TABLE_TYPES}

@@ -7,12 +7,15 @@ from pyspark.sql import functions as F
 
 from reelyard.operators import sketches
 from reelyard.operators.genres import film_genre_pairs
+from reelyard.operators.ratings import valid_condition
 from reelyard.plans import inputs
 
 
 def approx_distinct_raters_per_movie(spark: SparkSession, root: str) -> DataFrame:
     """Estimated distinct raters per film from HyperLogLog sketches."""
-    return sketches.approx_distinct_per_key(inputs.valid(spark, root), "movie_id", "user_id", "approx_raters")
+    # Repeated lines name the same rater again, so they need not be removed first.
+    lines = inputs.ratings(spark, root).where(valid_condition())
+    return sketches.approx_distinct_per_key(lines, "movie_id", "user_id", "approx_raters")
 
 
 def approx_heavy_hitter_movies(spark: SparkSession, root: str) -> DataFrame:

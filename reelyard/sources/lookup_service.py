@@ -1,19 +1,23 @@
 """Fetching metadata from the rate-limited lookup service and storing every reply.
 
-Requests that already have a stored reply are skipped, so a stopped capture resumes
-where it left off.  The remaining requests are spread over ``tasks`` partitions and
-fetched by ``mapInPandas``; each task pauses ``tasks / calls_per_second`` seconds
-between calls, so all tasks together stay within the service's rate.  The replies
-of one run are written by one Spark job and then read back: Spark's commit protocol
-publishes the files only when the whole job succeeds, and reading them back means
-later steps never call the service again (a lazy plan would re-run the calls on
-every action).  A task retried after a failure may repeat its calls.
+Requests that already have a stored answer are skipped.  The remaining ones are fetched
+in batches of about ``requests_per_commit``, and each batch is committed by a Spark job of
+its own, so a stopped capture loses at most one batch and resumes after the last.  Within a
+batch, requests are spread over ``tasks`` partitions and fetched by ``mapInPandas``; each
+task pauses ``tasks / calls_per_second`` seconds between calls, so all tasks together stay
+within the service's rate.  The stored replies are read back, so later steps never call the
+service again (a lazy plan would re-run the calls on every action).
+
+Timeouts, refusals for too many calls and server errors are not answers.  They are retried
+at once a few times; if they persist, the last one is stored for the record and the next
+capture asks again.  A task retried after a failure may repeat its calls.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import json
+import math
 import time
 import urllib.error
 import urllib.parse
@@ -26,6 +30,8 @@ from pyspark.sql import functions as F
 
 REPLY_SCHEMA = "t string, y string, http_status int, body string, fetched_at timestamp"
 TRANSPORT_ERROR_STATUS = 599
+#: Request timeout and too many requests; with all server errors, these say nothing about the film.
+RETRIED_STATUSES = (408, 429)
 
 Fetch = Callable[[str, str, str], tuple[int, str | None]]
 
@@ -69,14 +75,23 @@ class HttpLookup:
             return TRANSPORT_ERROR_STATUS, json.dumps({"transport_error": type(err).__name__})
 
 
-def _fetch_partitions(fetch: Fetch, pause_seconds: float) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+def _fetch_with_retries(fetch: Fetch, request: tuple[str, str, str], pause_seconds: float, attempts: int):
+    """The service's reply, after up to ``attempts`` calls with doubling pauses."""
+    for attempt in range(attempts):
+        status, body = fetch(*request)
+        time.sleep(pause_seconds * 2**attempt)
+        if status < 500 and status not in RETRIED_STATUSES:
+            break
+    return int(status), body
+
+
+def _fetch_partitions(fetch: Fetch, pause_seconds: float, attempts: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
             for t, y, kind in zip(batch["t"], batch["y"], batch["type"]):
-                status, body = fetch(t, y, kind)
-                rows.append((t, y, int(status), body, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)))
-                time.sleep(pause_seconds)
+                status, body = _fetch_with_retries(fetch, (t, y, kind), pause_seconds, attempts)
+                rows.append((t, y, status, body, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)))
             yield pd.DataFrame(rows, columns=["t", "y", "http_status", "body", "fetched_at"]).astype(
                 {"http_status": "int32"}
             )
@@ -100,15 +115,22 @@ def capture_replies(
     fetch: Fetch,
     calls_per_second: float = 20.0,
     tasks: int | None = None,
+    requests_per_commit: int = 1000,
+    attempts: int = 3,
 ) -> DataFrame:
-    """Fetch every request (``t, y, type``) without a stored reply, append the replies to
+    """Fetch every request (``t, y, type``) without a stored answer, append the replies to
     ``store`` and return all stored replies."""
     previous = stored_replies(spark, store)
     pending = requests.select("t", "y", "type").distinct()
     if previous is not None:
-        pending = pending.join(previous.select("t", "y").distinct(), ["t", "y"], "left_anti")
+        answered = previous.where((F.col("http_status") < 500) & ~F.col("http_status").isin(*RETRIED_STATUSES))
+        pending = pending.join(answered.select("t", "y").distinct(), ["t", "y"], "left_anti")
+    pending = pending.checkpoint()
+    batches = max(1, math.ceil(pending.count() / requests_per_commit))
     tasks = tasks or spark.sparkContext.defaultParallelism
     pause = tasks / calls_per_second
-    fetched = pending.repartition(tasks, "t", "y").mapInPandas(_fetch_partitions(fetch, pause), REPLY_SCHEMA)
-    fetched.write.mode("append").parquet(store)
+    for number in range(batches):
+        batch = pending.where(F.pmod(F.xxhash64("t", "y"), F.lit(batches)) == number)
+        fetched = batch.repartition(tasks).mapInPandas(_fetch_partitions(fetch, pause, attempts), REPLY_SCHEMA)
+        fetched.write.mode("append").parquet(store)
     return spark.read.schema(REPLY_SCHEMA).parquet(store)

@@ -50,3 +50,30 @@ def test_csv_to_reports(spark, tmp_path):
         "Comedy", "(no genres listed)", "Drama", "Action", "Noir"
     ]
     assert [r[0] for r in answers["avg_rating_by_year"].collect()] == [2010, 2001, 1995, 1984]
+
+
+class StoredService:
+    """Made up for the test: answers from a fixed table of replies, latest first."""
+
+    def __init__(self):
+        self.answers = {}
+        for t, y, status, body, _ in sorted(REPLIES, key=lambda reply: reply[4]):
+            if status < 400:
+                self.answers[t, y] = (status, body)
+
+    def __call__(self, t, y, kind):
+        return self.answers.get((t, y), (404, None))
+
+
+def test_csv_files_and_live_lookups_load_in_one_job(spark, tmp_path):
+    write_csv(tmp_path / "movies.csv", ["movieId", "title", "genres"], [row[1:] for row in CATALOG])
+    (tmp_path / "ratings").mkdir()
+    write_csv(tmp_path / "ratings" / "f1", ["userId", "movieId", "rating", "timestamp"], [row[:4] for row in RATINGS])
+    paths = [str(tmp_path / name) for name in ("movies.csv", "ratings", "replies")]
+    out = str(tmp_path / "load")
+    etl.load_csv(spark, *paths, StoredService(), out, CAP, calls_per_second=1000.0)
+    loaded = etl.loaded_tables(spark, out)
+    assert set(loaded) == set(etl.TABLE_TYPES)
+    assert loaded["ratings"].count() == len(RATINGS)
+    assert loaded["movies"].where("director is not null").count() > 0
+    assert {r.movie_id for r in loaded["movies"].collect()} == {row[1] for row in CATALOG}

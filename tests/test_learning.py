@@ -27,9 +27,16 @@ def test_plot_words_predict_genres(spark):
         RNG.shuffle(words)
         rows.append((film, " ".join(words) + ".", [genre]))
     examples = spark.createDataFrame(rows, "movie_id long, plot string, genres array<string>")
-    predicted = genre_classifier(examples, top=1).toPandas()
-    assert len(predicted) > 60
-    assert predicted.actual.mean() >= 0.9
+    unlabelled = spark.createDataFrame(
+        [(1000, "A sheriff and an outlaw at the saloon.", [])], "movie_id long, plot string, genres array<string>"
+    )
+    predicted = genre_classifier(examples.union(unlabelled), top=1).toPandas()
+    assert sorted(predicted.movie_id) == [*range(600), 1000]
+    held_out = predicted[predicted.held_out & (predicted.movie_id < 600)]
+    assert len(held_out) > 60
+    assert held_out.actual.astype(bool).mean() >= 0.9
+    new = predicted[predicted.movie_id == 1000].iloc[0]
+    assert new.genre == "western" and new.actual is None
 
 
 def test_taste_profiles_separate_planted_groups(spark):

@@ -70,6 +70,26 @@ def test_recommendations_skip_rated_films(spark):
         assert list(group.sort_values("rank").movie_id) == unrated[:5]
 
 
+def test_recommendations_follow_taste(spark):
+    """Two groups of users each like one half of the films; every user has rated half of all films."""
+    films = 24
+    rows = [
+        (user, film, 4.5 if (film < films // 2) == (user % 2 == 0) else 1.5)
+        for user in range(60)
+        for film in range(films)
+        if (user // 2 * 3 + film) % 4 < 2
+    ]
+    df = spark.createDataFrame(rows, "user_id long, movie_id long, rating double")
+    model = models.fit_biases(df, reg=10.0, tol=1e-8)
+    above = models.residuals(model, df)
+    signals = models.taste_signals(above, similar_items(above, k=10))
+    recs = models.recommend_unrated(model, df, 5, signals).toPandas()
+    assert len(recs) == 60 * 5
+    assert ((recs.movie_id < films // 2) == (recs.user_id % 2 == 0)).all()
+    rated = {(u, f) for u, f, _ in rows}
+    assert not any(pair in rated for pair in zip(recs.user_id, recs.movie_id))
+
+
 def test_cosine_similarity_matches_brute_force(spark):
     rows = made_up_ratings(users=30, films=12, density=0.5)
     df = spark.createDataFrame(rows, "user_id long, movie_id long, rating double")
