@@ -88,7 +88,8 @@ def load_csv(
     """
     catalog = scan_movie_catalog(read_catalog_csv(spark, catalog_csv))
     ratings = scan_rating_files(read_rating_csv(spark, ratings_csv))
-    replies = capture_replies(spark, lookup_requests(catalog, cap), reply_store, fetch, calls_per_second)
+    requests = lookup_requests(catalog, cap)
+    replies = capture_replies(spark, requests, reply_store, fetch, calls_per_second, ask_failed_again=True)
     return full_load(spark, catalog, ratings, replies, root, cap)
 
 

@@ -1,6 +1,6 @@
 """Fetching metadata from the rate-limited lookup service and storing every reply.
 
-Requests that already have a stored answer are skipped.  The remaining ones are fetched
+Requests that already have a stored reply are skipped.  The remaining ones are fetched
 in batches of about ``requests_per_commit``, and each batch is committed by a Spark job of
 its own, so a stopped capture loses at most one batch and resumes after the last.  Within a
 batch, requests are spread over ``tasks`` partitions and fetched by ``mapInPandas``; each
@@ -9,8 +9,8 @@ within the service's rate.  The stored replies are read back, so later steps nev
 service again (a lazy plan would re-run the calls on every action).
 
 Timeouts, refusals for too many calls and server errors are not answers.  They are retried
-at once a few times; if they persist, the last one is stored for the record and the next
-capture asks again.  A task retried after a failure may repeat its calls.
+at once a few times; if they persist, the last one is stored for the record, and a capture
+with ``ask_failed_again`` asks again.  A task retried after a failure may repeat its calls.
 """
 
 from __future__ import annotations
@@ -117,14 +117,19 @@ def capture_replies(
     tasks: int | None = None,
     requests_per_commit: int = 1000,
     attempts: int = 3,
+    ask_failed_again: bool = False,
 ) -> DataFrame:
-    """Fetch every request (``t, y, type``) without a stored answer, append the replies to
-    ``store`` and return all stored replies."""
+    """Fetch every request (``t, y, type``) without a stored reply, append the replies to
+    ``store`` and return all stored replies.
+
+    With ``ask_failed_again``, requests whose stored replies are all failures are fetched too.
+    """
     previous = stored_replies(spark, store)
     pending = requests.select("t", "y", "type").distinct()
     if previous is not None:
-        answered = previous.where((F.col("http_status") < 500) & ~F.col("http_status").isin(*RETRIED_STATUSES))
-        pending = pending.join(answered.select("t", "y").distinct(), ["t", "y"], "left_anti")
+        if ask_failed_again:
+            previous = previous.where((F.col("http_status") < 500) & ~F.col("http_status").isin(*RETRIED_STATUSES))
+        pending = pending.join(previous.select("t", "y").distinct(), ["t", "y"], "left_anti")
     pending = pending.checkpoint()
     batches = max(1, math.ceil(pending.count() / requests_per_commit))
     tasks = tasks or spark.sparkContext.defaultParallelism

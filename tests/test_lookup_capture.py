@@ -61,6 +61,8 @@ def test_failed_calls_are_retried_and_asked_again(spark, tmp_path):
     stored = capture_replies(spark, wanted, store, UnsteadyService(), calls_per_second=1000.0, tasks=2)
     assert sorted((r.t, r.http_status) for r in stored.collect()) == [("a", 200), ("b", 200), ("zed", 503)]
     stored = capture_replies(spark, wanted, store, EchoService(), calls_per_second=1000.0, tasks=2)
+    assert stored.count() == 3
+    stored = capture_replies(spark, wanted, store, EchoService(), 1000.0, tasks=2, ask_failed_again=True)
     assert sorted((r.t, r.http_status) for r in stored.collect()) == [("a", 200), ("b", 200), ("zed", 200), ("zed", 503)]
 
 
