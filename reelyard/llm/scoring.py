@@ -1,18 +1,16 @@
 """Language-model scores of whole texts.
 
 A text is its lower-cased words, then one end token.  The model knows how often the training
-texts have each word, and how likely a kind of word is after another.  The most frequent words
-are a kind each; all others together are one more.  A word's probability is that of its kind
-after the kind before it, times the word's share of its kind.
-
-Counts of pairs of kinds are held in a log-frequency Bloom filter.  A count is rounded to a
-level on a logarithmic scale, and the pair is entered once for each level up to it; asking
-level after level until one is missing gives the count back.  ``KINDS`` squared is the most it
-can hold, however large the corpus, so every worker can have the filter.
-
-Single words have no such bound.  Each slice of documents sends its distinct words, with the
-documents that have them, to the bucket of their hash.  The bucket knows the word's whole count
-and returns sums for each document.
+texts have each word, and each word after each other word.  A word's probability after another
+is the share of its pair, smoothed with the word's own frequency.
+
+Every distinct word and pair belongs to the bucket of its hash.  Each slice of documents sends a
+bucket those that it has, with their counts in the training texts, so a bucket knows the whole
+counts.  Words are counted exactly.  Counts of pairs go into a segment of a log-frequency Bloom
+filter: a count is rounded to a level on a logarithmic scale, and the pair is entered once for
+each level up to it; asking level after level until one is missing gives the count back.  A
+segment is sized by what its bucket counted, and there are as many segments as the corpus needs.
+A task holds one segment at a time.
 """
 
 from __future__ import annotations
@@ -27,17 +25,16 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelyard.llm.exchange import MESSAGE, answered, buckets_for, by_bucket, gathered, messages, new_slice
+from reelyard.llm.exchange import MESSAGE, answered, buckets_for, gathered, messages, new_slice
 from reelyard.llm.words import mix, slices, small_batches
 from reelyard.llm.work import settle
 
-#: Kinds of words: the end token, the most frequent words, and one for all others (the last).
-KINDS = 1024
-#: How many observations the general frequency of a kind is worth beside the pair counts.
-STRENGTH = 50.0
+#: How many observations a word's own frequency is worth beside the counts of its pairs.
+STRENGTH = 1000.0
 _STEP = math.log(1.2)
-_PROBES = 3
-_BITS_PER_ENTRY = 10
+_PROBES = 6
+_BITS_PER_ENTRY = 16
+_SLICE_BYTES = 4 << 20
 _END = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -62,18 +59,25 @@ class LogFrequencyFilter:
         for probe in range(_PROBES):
             yield mix(key + np.uint64(probe)) & np.uint64(size - 1)
 
-    def counts(self, grams: np.ndarray) -> np.ndarray:
-        """The count of each n-gram, 0 if it is missing, by one membership probe for each level."""
-        found, asked, level = np.zeros(len(grams)), np.arange(len(grams)), 0
+    def levels(self, grams: np.ndarray) -> np.ndarray:
+        """The level of each n-gram's count, 0 if it is missing, by one membership probe for each level."""
+        found, asked, level = np.zeros(len(grams), np.uint8), np.arange(len(grams)), 0
         while len(asked):
             held = np.ones(len(asked), bool)
             for places in self._places(grams[asked], level, 8 * len(self.bits)):
                 held &= (self.bits[places >> np.uint64(3)] >> (places & np.uint64(7)).astype(np.uint8)) & 1 == 1
-            asked = asked[held]
-            found[asked] = np.exp(level * _STEP)
-            level += 1
+            asked, level = asked[held], level + 1
+            found[asked] = level
         return found
 
+    def counts(self, grams: np.ndarray) -> np.ndarray:
+        return count_of(self.levels(grams))
+
+
+def count_of(levels: np.ndarray) -> np.ndarray:
+    """The count that a level stands for."""
+    return np.where(levels > 0, np.exp((levels.astype(float) - 1) * _STEP), 0.0)
+
 
 @dataclass
 class _Slice:
@@ -95,124 +99,120 @@ class _Slice:
         token = np.insert(encoded.indices.to_numpy().astype(np.int64), ends, len(words))
         return cls(np.append(words.astype(np.uint64), _END), token, np.insert(owner, ends, np.arange(len(lists))))
 
-    def kinds(self, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The kind of each token and of the one before it; a text begins after an end."""
-        at = np.searchsorted(frequent, self.hashes)
-        known = frequent[np.minimum(at, len(frequent) - 1)] == self.hashes
-        kind = np.where(known, at, KINDS - 1)[self.token]
-        return kind, np.concatenate([[np.searchsorted(frequent, _END)], kind[:-1]])
+    def pairs(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        return _pairs(self.token, len(self.hashes))
 
 
-def _frequent_words(docs: DataFrame) -> np.ndarray:
-    """Hashes of the most frequent tokens of the training texts, sorted, the end among them."""
+def _pairs(token: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First and second word of each distinct pair, and the pair that each token ends.
 
-    def top(batches):
-        for batch in batches:
-            for part in slices(batch):
-                own = _Slice.of(part.column("text"))
-                counts = np.bincount(own.token)
-                best = np.argsort(-counts, kind="stable")[: 4 * KINDS]
-                yield pa.RecordBatch.from_arrays([pa.array(own.hashes[best].view(np.int64)), pa.array(counts[best])], ["word", "n"])
+    The end token is the last word; a text begins after an end.
+    """
+    before = np.concatenate([[words - 1], token[:-1]])
+    pairs, inverse = np.unique(before * words + token, return_inverse=True)
+    return pairs // words, pairs % words, inverse
 
-    counted = docs.mapInArrow(top, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    best = counted.orderBy(F.desc("n"), "word").limit(KINDS - 2).toArrow()
-    return np.union1d(best.column("word").to_numpy().view(np.uint64), [_END])[: KINDS - 1]
 
+def _pair_buckets(first: np.ndarray, second: np.ndarray, buckets: int) -> np.ndarray:
+    """A pair's bucket follows from those of its words, so a slice need not keep their hashes."""
+    mixed = mix(first.astype(np.uint64) * np.uint64(buckets) + second.astype(np.uint64))
+    return (mixed % np.uint64(buckets)).astype(np.min_scalar_type(buckets))
 
-@dataclass
-class KindModel:
-    """How likely a kind of token is after another, compared with its general frequency."""
-
-    frequent: np.ndarray
-    pairs: LogFrequencyFilter
-    totals: np.ndarray
-
-    def gains(self, own: _Slice) -> tuple[np.ndarray, np.ndarray]:
-        """Per token the log10 of that ratio, and whether it belongs to the kind of rare words."""
-        kind, before = own.kinds(self.frequent)
-        pairs, inverse = np.unique(before * KINDS + kind, return_inverse=True)
-        first, second = pairs // KINDS, pairs % KINDS
-        general = np.maximum(self.totals[second], 0.5) / max(self.totals.sum(), 1)
-        seen = np.minimum(self.pairs.counts(pairs), self.totals[first])
-        ratio = (seen / general + STRENGTH) / (self.totals[first] + STRENGTH)
-        return np.log10(ratio)[inverse], kind == KINDS - 1
-
-
-def fit_kinds(docs: DataFrame) -> KindModel:
-    """Count pairs of kinds over all of ``docs``."""
-    frequent = _frequent_words(docs)
-
-    def pairs(batches):
-        total = np.zeros(KINDS * KINDS, np.int64)
-        for batch in batches:
-            for part in slices(batch):
-                kind, before = _Slice.of(part.column("text")).kinds(frequent)
-                total += np.bincount(before * KINDS + kind, minlength=len(total))
-        found = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(total[found])], ["pair", "n"])
 
-    # At most KINDS squared rows.
-    counted = docs.mapInArrow(pairs, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
-    pair, n = counted.column("pair").to_numpy(), counted.column("n").to_numpy()
-    return KindModel(frequent, LogFrequencyFilter.of(pair, n), np.bincount(pair % KINDS, n, minlength=KINDS))
+def _dealt(place: np.ndarray, buckets: int) -> tuple[np.ndarray, list[int]]:
+    """The order that sorts by bucket, and where each bucket begins in it."""
+    return np.argsort(place, kind="stable"), [0, *np.cumsum(np.bincount(place, minlength=buckets)).tolist()]
 
 
-def _send_words(docs: DataFrame, model: KindModel, buckets: int) -> DataFrame:
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+def _packed(numbers: np.ndarray) -> bytes:
+    """Compressed numbers, all their lowest bytes first: the higher ones are mostly alike."""
+    planes = np.ascontiguousarray(numbers).view(np.uint8).reshape(len(numbers), -1).T.tobytes() if len(numbers) else b""
+    return len(planes).to_bytes(8, "little") + pa.compress(planes, codec="zstd", asbytes=True)
 
+
+def _unpacked(packed: bytes, kind: type) -> np.ndarray:
+    planes = pa.decompress(packed[8:], decompressed_size=int.from_bytes(packed[:8], "little"), codec="zstd", asbytes=True)
+    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
+
+
+def _send(docs: DataFrame, buckets: int) -> DataFrame:
     def ask(batches):
         for batch in batches:
-            for part in slices(batch, limit=4 << 20):
-                own, rows = _Slice.of(part.column("text")), part.num_rows
-                gain, rare = shared.value.gains(own)
+            for part in slices(batch, limit=_SLICE_BYTES):
+                own = _Slice.of(part.column("text"))
                 held = part.column("held_out").to_numpy(zero_copy_only=False)
-                seen = np.bincount(own.token[~held[own.owner]], minlength=len(own.hashes))
-                # Each word and document once, with how often they meet.
-                pairs, times = np.unique(own.token * rows + own.owner, return_counts=True)
-                word, owner = pairs // rows, pairs % rows
-                spread = np.bincount(word, minlength=len(own.hashes))
-                heads = np.cumsum(spread) - spread
-                order, stretches = by_bucket((own.hashes % np.uint64(buckets)).astype(np.min_scalar_type(buckets)))
+                learned = ~held[own.owner]
+                first, second, inverse = own.pairs()
+                place = (own.hashes % np.uint64(buckets)).astype(np.min_scalar_type(buckets))
+                word_order, word_at = _dealt(place, buckets)
+                pair_order, pair_at = _dealt(_pair_buckets(place[first], place[second], buckets), buckets)
+                # Inside a bucket 32 bits tell pairs apart far better than the filter does.
+                pairs = (mix(own.hashes[first] * _END + own.hashes[second]) >> np.uint64(32)).astype(np.uint32)[pair_order]
+                pair_seen = np.bincount(inverse[learned], minlength=len(first)).astype(np.uint32)[pair_order]
+                words = own.hashes[word_order]
+                word_seen = np.bincount(own.token[learned], minlength=len(words)).astype(np.uint32)[word_order]
                 bodies = []
-                for bucket, stretch in stretches:
-                    sent = order[stretch]
-                    take = np.repeat(heads[sent] - (np.cumsum(spread[sent]) - spread[sent]), spread[sent]) + np.arange(spread[sent].sum())
-                    bodies.append((bucket, [own.hashes[sent], *(a.astype(np.uint32) for a in (seen[sent], spread[sent], owner[take], times[take]))]))
+                for bucket in range(buckets):
+                    w, p = slice(*word_at[bucket : bucket + 2]), slice(*pair_at[bucket : bucket + 2])
+                    if w.start < w.stop or p.start < p.stop:
+                        bodies.append((bucket, [words[w], _packed(word_seen[w]), pairs[p], _packed(pair_seen[p])]))
                 ids = part.column("doc_id")
                 note = [ids.fill_null(0).to_numpy(), ids.is_valid().to_numpy(zero_copy_only=False), held]
-                note += [np.bincount(own.owner, w, minlength=rows) for w in (None, rare, gain)]
-                yield messages(new_slice(), [np.ascontiguousarray(a) for a in note], bodies)
+                yield messages(new_slice(), [*note, _packed(own.token.astype(np.uint32)), _packed(place.astype(np.uint32))], bodies)
 
     return docs.mapInArrow(ask, MESSAGE)
 
 
-def _sums(bodies: list[list[bytes]]) -> list[np.ndarray]:
-    """Per document its known tokens and the sum of log10(count + 1); in front, the bucket's words."""
-    hashes = [np.frombuffer(b[0], np.uint64) for b in bodies]
-    _, inverse = np.unique(np.concatenate(hashes), return_inverse=True)
-    counts = np.bincount(inverse, np.concatenate([np.frombuffer(b[1], np.uint32) for b in bodies]))
-    out, at = [], 0
-    for body in bodies:
-        spread, owner, times = (np.frombuffer(b, np.uint32) for b in body[2:])
-        count = np.repeat(counts[inverse[at : at + len(spread)]], spread)
-        sums = [np.bincount(owner, times * v) for v in (count > 0, np.log10(count + 1))]
-        out.append(np.concatenate([[0.0 if at else np.count_nonzero(counts)], *sums]))
-        at += len(spread)
+def _summed(keys: list[np.ndarray], seen: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct keys, their whole counts, and the place of every key among them."""
+    distinct, inverse = np.unique(np.concatenate(keys), return_inverse=True)
+    return distinct, np.bincount(inverse, np.concatenate(seen), minlength=len(distinct)), inverse
+
+
+def _counts(bodies: list[list[bytes]]) -> list[np.ndarray]:
+    """Exact counts of each message's words and levels of its pairs.
+
+    The first reply begins with the bucket's distinct words and tokens in the training texts, the
+    others with zeros.
+    """
+    words, pairs = [np.frombuffer(b[0], np.uint64) for b in bodies], [np.frombuffer(b[2], np.uint32) for b in bodies]
+    _, counts, word = _summed(words, [_unpacked(b[1], np.uint32) for b in bodies])
+    distinct, pair_counts, pair = _summed(pairs, [_unpacked(b[3], np.uint32) for b in bodies])
+    seen = pair_counts > 0
+    levels = LogFrequencyFilter.of(distinct[seen], pair_counts[seen]).levels(distinct)
+    out, w, p = [], 0, 0
+    for own_words, own_pairs in zip(words, pairs):
+        totals = [0, 0] if out else [np.count_nonzero(counts), counts.sum()]
+        known = counts[word[w : w + len(own_words)]].astype(np.uint64)
+        parts = [np.array(totals, ">i8").tobytes(), len(own_words).to_bytes(8, "little")]
+        found = _packed(np.concatenate([known.view(np.uint8).reshape(-1, 8).T.ravel(), levels[pair[p : p + len(own_pairs)]]]))
+        out.append(np.frombuffer(b"".join([*parts, found]), np.uint8))
+        w, p = w + len(own_words), p + len(own_pairs)
     return out
 
 
-def _scores(note: list[bytes], replies: dict[int, bytes]) -> dict:
-    ids, valid, held, tokens, rare, gain = (np.frombuffer(b, t) for b, t in zip(note, (np.int64, bool, bool, np.int64, float, float)))
-    known, base, new = np.zeros(len(ids)), np.zeros(len(ids)), np.zeros(len(ids), np.int64)
-    for reply in replies.values():
-        sums = np.frombuffer(reply, float)
-        part = sums[1:].reshape(2, -1)
-        known[: part.shape[1]] += part[0]
-        base[: part.shape[1]] += part[1]
-        new[0] += int(sums[0])
+def _read(reply: bytes) -> tuple[np.ndarray, np.ndarray]:
+    size, found = 8 * int.from_bytes(reply[16:24], "little"), _unpacked(reply[24:], np.uint8)
+    return np.ascontiguousarray(found[:size].reshape(8, -1).T).view(np.uint64).ravel().astype(float), found[size:]
+
+
+def _scores(note: list[bytes], replies: dict[int, bytes], buckets: int, total: int, distinct: int) -> dict:
+    ids, valid, held = (np.frombuffer(b, t) for b, t in zip(note, (np.int64, bool, bool)))
+    token, place = _unpacked(note[3], np.uint32).astype(np.int64), _unpacked(note[4], np.uint32)
+    first, second, inverse = _pairs(token, len(place))
+    found = [_read(replies[bucket]) for bucket in sorted(replies)]
+    counts, levels = np.empty(len(place)), np.empty(len(first), np.uint8)
+    counts[np.argsort(place, kind="stable")] = np.concatenate([f[0] for f in found])
+    levels[np.argsort(_pair_buckets(place[first], place[second], buckets), kind="stable")] = np.concatenate([f[1] for f in found])
+    single = (counts + 1) / (total + distinct + 1)
+    together = np.minimum(count_of(levels), np.minimum(counts[first], counts[second]))
+    after = np.log10((together + STRENGTH * single[second]) / (counts[first] + STRENGTH))
+    ends = token == len(place) - 1
+    owner = np.cumsum(ends) - ends
+    sums = [np.bincount(owner, v, minlength=len(ids)) for v in (None, counts[token] > 0, np.log10(single)[token], after[inverse])]
     return {
-        "doc_id": pa.array(ids, mask=~valid), "held_out": held, "n_tokens": tokens, "n_known": np.rint(known).astype(np.int64),
-        "base": base, "rare": rare, "gain": gain, "new_words": new,
+        "doc_id": pa.array(ids, mask=~valid), "held_out": held, "n_tokens": sums[0], "n_known": np.rint(sums[1]).astype(np.int64),
+        "train_tokens": np.full(len(ids), total), "base_score": sums[2], "score": sums[3],
     }
 
 
@@ -225,21 +225,13 @@ def score_texts(docs: DataFrame) -> DataFrame:
     have.  A null text is empty and consists of its end.  Without training texts no word is known.
     """
     rows = small_batches(docs).select(F.col("doc_id").cast("long"), "text", F.coalesce("held_out", F.lit(True)).alias("held_out"))
-    model = fit_kinds(rows.where(~F.col("held_out")).select("text"))
-    sent = settle(_send_words(rows, model, buckets_for(rows)), "scoring/words")
-    schema = "doc_id long, held_out boolean, n_tokens long, n_known long, base double, rare double, gain double, new_words long"
-    scored = settle(gathered(sent, answered(sent, _sums), schema, _scores), "scoring/documents")
-    total, distinct = int(model.totals.sum()), scored.agg(F.sum("new_words")).first()[0] or 0
-    # Adding one to every count gives rare words more than their share of the training texts and
-    # frequent ones less; the shares of the kinds are put right here.
-    frequent, rare = total - model.totals[-1], model.totals[-1]
-    words = distinct - np.count_nonzero(model.totals[:-1])
-    scale = (total + distinct + 1) / max(total, 1)
-    rare_share = math.log10(max(rare, 0.5) * scale / (max(rare, 0.5) + words + 1))
-    frequent_share = math.log10(max(frequent, 1) * scale / (max(frequent, 1) + np.count_nonzero(model.totals[:-1])))
-    base = F.col("base") - F.col("n_tokens") * math.log10(total + distinct + 1)
-    shares = F.col("rare") * rare_share + (F.col("n_tokens") - F.col("rare")) * frequent_share
-    return scored.select(
-        "doc_id", "held_out", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), base.alias("base_score"),
-        (base + F.col("gain") + shares).alias("score"),
-    )
+    buckets = buckets_for(rows)
+    sent = settle(_send(rows, buckets), "scoring/counts")
+    replies = settle(answered(sent, _counts), "scoring/replies")
+
+    def stated(start: int):
+        return F.sum(F.conv(F.hex(F.substring(F.col("body")[0], start, 8)), 16, 10).cast("long"))
+
+    distinct, total = (n or 0 for n in replies.agg(stated(1), stated(9)).first())
+    schema = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
+    return gathered(sent, replies, schema, lambda note, found: _scores(note, found, buckets, total, distinct))

@@ -144,6 +144,18 @@ def test_scores_match_counts_and_beat_single_words(docs, empty):
     assert score_texts(empty.withColumn("held_out", F.lit(False))).count() == 0
 
 
+def test_pairs_of_rare_words_count(spark):
+    # Made up: 3,000 rare words with one follower each, texts with the followers exchanged, and 1,100 common words.
+    pairs = [f"first{i} second{i}" for i in range(3000)]
+    exchanged = [f"first{i} second{(i + 1) % 3000}" for i in range(3000)]
+    rows = [(i, " ".join(pairs[i % 30 :: 30]), False) for i in range(120)]
+    rows += [(2000 + i, " ".join(f"common{k}" for k in range(1100)), False) for i in range(9)]
+    rows += [(1000, " ".join(pairs[::30]), True), (1001, " ".join(exchanged[::30]), True)]
+    got = {r["doc_id"]: r for r in score_texts(spark.createDataFrame(rows, "doc_id long, text string, held_out boolean")).collect()}
+    assert got[1000]["base_score"] == pytest.approx(got[1001]["base_score"])
+    assert got[1000]["score"] > got[1001]["score"] + 50
+
+
 def test_filter_returns_counts_within_a_level():
     grams, counts = np.arange(5000), np.random.default_rng(1).integers(1, 10_000, 5000)
     held = LogFrequencyFilter.of(grams, counts)
