@@ -1,19 +1,17 @@
-"""Near-duplicate vectors with hierarchical navigable small-world graphs.
+"""Near-duplicate vectors.
 
 Vectors are compared within their label only.  A label's vectors are dealt into shards, and
-each shard gets a graph: every vector is linked to close ones, and ever sparser layers above
-lead a search quickly to the right region.  Every vector is looked up in every shard of its
-label.
+every shard is compared with every shard of its label, each pair of shards as a task's work of
+its own.  So a label of any size is spread over the cluster.
 
-A search follows a beam of the best vectors found so far.  A query whose beam is full of near
-duplicates looks again with a wider one.  For an audit, some queries are also compared with the
-whole shard; while one of their links is missing, all beams are widened.  Cosines are verified
-in double precision on the original vectors.
+A pair of shards is compared by matrix products of the original vectors in double precision.
+At this size that takes a fraction of the time of building and searching a graph of neighbours,
+and no link is missed.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -26,125 +24,26 @@ from reelyard.llm.work import settle
 from reelyard.operators.graph import connected_components
 
 SHARD = 8192
-LINKS = 12
-BEAM = 24
 _TOGETHER = 512
-_LAYER = 16
-_AUDITED = 64
 
 
-@dataclass
-class SmallWorld:
-    """Layers of links over ``vectors`` of length 1; layer i covers the first ``sizes[i]`` of them."""
-
-    vectors: np.ndarray
-    layers: list[np.ndarray]
-
-    @classmethod
-    def build(cls, vectors: np.ndarray) -> SmallWorld:
-        """Rows must be in random order.  Each layer holds a sixteenth of the one below."""
-        sizes = [len(vectors)]
-        while sizes[-1] > 4 * _LAYER:
-            sizes.append(sizes[-1] // _LAYER)
-        graph = cls(vectors, [np.full((n, 2 * LINKS), -1, np.int32) for n in sizes])
-        for level in range(len(sizes) - 1, -1, -1):
-            done = 1
-            while done < sizes[level]:  # as many at once as are there already
-                new = np.arange(done, min(sizes[level], 2 * done, done + _TOGETHER))
-                near, _ = graph._search(vectors[new], BEAM, level, done)
-                graph._link(level, new, near)
-                done = new[-1] + 1
-        return graph
-
-    def _link(self, level: int, new: np.ndarray, near: np.ndarray) -> None:
-        links = self.layers[level]
-        links[new, :LINKS] = near[:, :LINKS] if near.shape[1] >= LINKS else np.pad(near, ((0, 0), (0, LINKS - near.shape[1])), constant_values=-1)
-        ends, starts = links[new, :LINKS].ravel(), np.repeat(new, LINKS)
-        for end in np.unique(ends[ends >= 0]).tolist():
-            around = np.concatenate([links[end][links[end] >= 0], starts[ends == end]])
-            if len(around) > links.shape[1]:
-                around = self._spread(end, np.unique(around), links.shape[1])
-            links[end] = -1
-            links[end, : len(around)] = around
-
-    def _spread(self, row: int, around: np.ndarray, room: int) -> np.ndarray:
-        """The closest half, and of the others those that are not close to each other."""
-        around = around[np.argsort(-(self.vectors[around] @ self.vectors[row]), kind="stable")]
-        kept, rest = around[: room // 2], around[room // 2 :]
-        beside = (self.vectors[rest] @ self.vectors[kept].T).max(1) - self.vectors[rest] @ self.vectors[row]
-        return np.concatenate([kept, rest[np.argsort(beside, kind="stable")[: room - len(kept)]]])
-
-    def _search(self, queries: np.ndarray, beam: int, level: int = 0, among: int | None = None) -> tuple[np.ndarray, np.ndarray]:
-        """The best rows found for each query with their cosines, best first; -1 where none."""
-        among = among or len(self.layers[level])
-        best = np.zeros((len(queries), 1), np.int64)
-        for layer in range(len(self.layers) - 1, level, -1):
-            best = self._walk(queries, best[:, :1], 4, layer, len(self.layers[layer]))[0]
-        best = np.where(best < among, best, 0)
-        return self._walk(queries, best, beam, level, among)
-
-    def _walk(self, queries: np.ndarray, entry: np.ndarray, beam: int, level: int, among: int) -> tuple[np.ndarray, np.ndarray]:
-        links, rows = self.layers[level], np.arange(len(queries))[:, None]
-        seen = np.zeros((len(queries), among + 1), bool)  # the last column stands for "no link"
-        seen[:, among] = True
-        found, near, open_ = np.full((len(queries), beam), -1), np.full((len(queries), beam), -2.0), np.zeros((len(queries), beam), bool)
-        fresh = np.where(seen[rows, entry], -1, entry)
-        while True:
-            fresh = np.where((fresh < 0) | (fresh >= among), among, fresh)
-            fresh = np.where(seen[rows, fresh], among, fresh)
-            fresh.sort(axis=1)
-            fresh[:, 1:][fresh[:, 1:] == fresh[:, :-1]] = among
-            seen[rows, fresh] = True
-            cosines = np.where(fresh < among, np.einsum("qmd,qd->qm", self.vectors[np.minimum(fresh, among - 1)], queries), -2.0)
-            found, near, open_ = np.hstack([found, fresh]), np.hstack([near, cosines]), np.hstack([open_, fresh < among])
-            order = np.argsort(-near, axis=1, kind="stable")[:, :beam]
-            found, near, open_ = (np.take_along_axis(a, order, 1) for a in (found, near, open_))
-            if not open_.any():
-                return np.where(near > -2, found, -1), near
-            # The four best rows that have not been followed yet.
-            follow = np.argsort(~open_, axis=1, kind="stable")[:, :4]
-            going = np.take_along_axis(open_, follow, 1)
-            nodes = np.where(going, np.take_along_axis(found, follow, 1), 0)
-            np.put_along_axis(open_, follow, False, 1)
-            fresh = np.where(going[:, :, None], links[nodes], -1).reshape(len(queries), -1).astype(np.int64)
-
-    def within(self, queries: np.ndarray, least: float) -> list[np.ndarray]:
-        """For each query the rows with a cosine of at least ``least``."""
-        audited = np.linspace(0, len(queries) - 1, min(_AUDITED, len(queries))).astype(int)
-        truth = [np.flatnonzero(self.vectors @ queries[q] >= least) for q in audited.tolist()]
-        beam, out = BEAM, [np.empty(0, np.int64)] * len(queries)
-        asked = np.arange(len(queries))
-        while len(asked):
-            if 4 * beam >= len(self.vectors):  # a beam as wide as the shard sees all of it
-                for q in asked.tolist():
-                    out[q] = np.flatnonzero(self.vectors @ queries[q] >= least)
-                break
-            full = []
-            for start in range(0, len(asked), _TOGETHER):
-                part = asked[start : start + _TOGETHER]
-                found, near = self._search(queries[part], beam)
-                close = near >= least
-                for q, row, hit in zip(part.tolist(), found, close):
-                    out[q] = row[hit]
-                full.append(part[close.all(1)])
-            missed = any(len(out[q]) < len(t) for q, t in zip(audited.tolist(), truth) if q not in set(np.concatenate(full).tolist()))
-            asked = np.arange(len(queries)) if missed else np.concatenate(full)
-            beam *= 4
-        return out
+def _within(vectors: np.ndarray, queries: np.ndarray, least: float) -> Iterator[np.ndarray]:
+    """For each query the rows of ``vectors`` with a cosine of at least ``least``; all have length 1."""
+    for start in range(0, len(queries), _TOGETHER):
+        for close in queries[start : start + _TOGETHER] @ vectors.T >= least:
+            yield np.flatnonzero(close)
 
 
 def _compared(table: pa.Table, least: float) -> pa.Table:
     """Links from the asking rows of a group to its filed ones: counts, and a forest that joins them."""
-    table = table.sort_by("order")
     ids, vectors, asks = table.column("vec_id").to_numpy(), matrix(table.column("embedding")), table.column("asks").to_numpy(zero_copy_only=False)
     vectors = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     filed, asked = np.flatnonzero(~asks), np.flatnonzero(asks)
     if not len(filed) or not len(asked):
         return pa.table({"vec_id": pa.array([], pa.int64()), "links": pa.array([], pa.int64()), "other": pa.array([], pa.int64())})
-    found = SmallWorld.build(vectors[filed]).within(vectors[asked], least)
     distinct, node = np.unique(ids, return_inverse=True)
     forest, counts = Forest(len(distinct)), []
-    for query, rows in zip(asked.tolist(), found):
+    for query, rows in zip(asked.tolist(), _within(vectors[filed], vectors[asked], least)):
         others = node[filed[rows]]
         others = others[others != node[query]]
         counts.append(len(others))
@@ -175,8 +74,8 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = 0.93) -> DataFrame
     shards = rows.groupBy(F.col("label").alias("_label")).agg(F.ceil(F.count(F.lit(1)) / F.lit(SHARD)).cast("int").alias("_shards"))
     dealt = rows.join(shards, F.col("label") == F.col("_label")).withColumn("own", F.pmod("order", F.col("_shards")).cast("int"))
     every = F.explode(F.sequence(F.lit(0), F.col("_shards") - 1))
-    filed = dealt.withColumn("other", every).select("label", F.col("own").alias("shard"), F.col("other").alias("block"), F.lit(False).alias("asks"), "order", "vec_id", "embedding")
-    asking = dealt.withColumn("other", every).select("label", F.col("other").alias("shard"), F.col("own").alias("block"), F.lit(True).alias("asks"), "order", "vec_id", "embedding")
+    filed = dealt.withColumn("other", every).select("label", F.col("own").alias("shard"), F.col("other").alias("block"), F.lit(False).alias("asks"), "vec_id", "embedding")
+    asking = dealt.withColumn("other", every).select("label", F.col("other").alias("shard"), F.col("own").alias("block"), F.lit(True).alias("asks"), "vec_id", "embedding")
     found = settle(
         filed.unionByName(asking).groupBy("label", "shard", "block").applyInArrow(lambda t: _compared(t, least), "vec_id long, links long, other long"),
         "near-vectors/links",

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from reelyard.llm.near_vectors import near_duplicate_vectors
@@ -49,6 +50,18 @@ def test_links_match_all_pairs(spark, vectors, monkeypatch, shard):
     assert near_duplicate_vectors(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_few_links_between_large_shards_are_all_found(spark):
+    # Made up: one label of 20,000 vectors without close neighbours, except for 600 pairs just above the threshold.
+    draw = np.random.default_rng(7)
+    x = draw.normal(size=(20_000, 64))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    aside = x[600:1200] - (x[600:1200] * x[:600]).sum(1, keepdims=True) * x[:600]
+    x[600:1200] = 0.935 * x[:600] + (1 - 0.935**2) ** 0.5 * aside / np.linalg.norm(aside, axis=1, keepdims=True)
+    table = pa.table({"vec_id": np.arange(len(x)), "embedding": pa.array(list(x)), "label": np.zeros(len(x), np.int32)})
+    found = near_duplicate_vectors(spark.createDataFrame(table)).where("n_links > 0").collect()
+    assert {r["vec_id"]: (r["n_links"], r["component_id"]) for r in found} == {i: (1, i % 600) for i in range(1200)}
+
+
 def test_neighbours_are_found_and_ordered(spark, vectors):
     found = {}
     for r in nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"), k=10).orderBy("query_id", "rank").collect():
