@@ -251,6 +251,32 @@ def test_licences_by_sentences_in_order(spark, empty):
     assert all(re.search(HINTS, text) for text in SENTENCES.values())
 
 
+def test_licences_with_names_of_holders_and_programs(spark):
+    # Notices as projects print them; the holders and programs are made up.
+    bsd = " ".join(SENTENCES[s] for s in ("bsd-grant", "bsd-source", "bsd-binary"))
+    rest = "may be used to endorse or promote products derived from this software without specific prior written permission."
+    free = "is free software: you can redistribute it and/or modify it under the terms of the GNU"
+    later = "of the License, or (at your option) any later version."
+    fsf = "as published by the Free Software Foundation"
+    texts = [
+        (f"{bsd} 3. Neither the name of Acme, Inc. nor the names of its contributors {rest}", ["BSD-3-Clause"]),
+        (f"{bsd}\n * Neither the name of the University of\n * Acme nor the names of its contributors {rest}", ["BSD-3-Clause"]),
+        (bsd, ["BSD-2-Clause"]),
+        (f"Acme Tools {free} Lesser General Public License {fsf}; either version 2.1 {later}", ["LGPL-2.1-or-later"]),
+        (f"This program {free} Affero General Public License {fsf}, either version 3 {later}", ["AGPL-3.0-or-later"]),
+        (f"This program {free} General Public License {fsf}, either version 3 {later}", ["GPL-3.0-or-later"]),
+        (SENTENCES["isc"], ["ISC"]),
+        ("To the extent possible under law, Jo Acme has waived all copyright and related or neighboring rights to Acme Notes.", ["CC0-1.0"]),
+        ("This is free and unencumbered software released into the public domain.", ["Unlicense"]),
+        (SENTENCES["epl2"], ["EPL-2.0"]),
+        ("This project is licensed under the terms of the MIT license.", ["MIT"]),
+        ("// SPDX-License-Identifier: MPL-2.0\nint x;", ["MPL-2.0"]),
+        ("This text is free software in no sense, and no licence is named.", []),
+    ]
+    df = spark.createDataFrame([(i, t) for i, (t, _) in enumerate(texts)], "doc_id long, text string")
+    assert {r["doc_id"]: r["licences"] for r in scan_licences(df).collect()} == {i: found for i, (_, found) in enumerate(texts)}
+
+
 def test_kept_bytes_have_a_stable_digest(docs):
     digests = remove_repeats(docs).select("kept", F.sha2("kept", 256).alias("digest")).collect()
     assert all(hashlib.sha256(bytes(r["kept"])).hexdigest() == r["digest"] for r in digests)
