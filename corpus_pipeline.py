@@ -45,11 +45,18 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> Da
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents as often as the mix of sources takes them, up to three times."""
-    taken = taken_words(docs.select("doc_id", "source", "text"))
-    times = taken.where("size > 0").select("doc_id", F.round(F.col("taken") / F.col("size")).cast("int").alias("_times"))
-    often = settle(times.where("_times > 0").groupBy("doc_id").agg(F.max("_times").alias("_times")), "pipeline/times")
-    repeated = attach(docs, often, ["doc_id"], "inner").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_times"))))
+    """Documents as often as the mix of sources takes them, up to three times.
+
+    Documents without an id are mixed one by one like all others.
+    """
+    # Their row numbers are written, as a second reading could number them differently.
+    nameless = docs.where("doc_id is null").withColumn("_key", F.concat(F.lit("row "), F.monotonically_increasing_id()))
+    named = docs.where("doc_id is not null").withColumn("_key", F.col("doc_id").cast("string"))
+    keyed = named.unionByName(settle(nameless, "pipeline/nameless"))
+    taken = taken_words(keyed.select(F.col("_key").alias("doc_id"), "source", "text"))
+    times = taken.where("size > 0").select(F.col("doc_id").alias("_key"), F.round(F.col("taken") / F.col("size")).cast("int").alias("_times"))
+    often = settle(times.where("_times > 0").groupBy("_key").agg(F.max("_times").alias("_times")), "pipeline/times")
+    repeated = attach(keyed, often, ["_key"], "inner").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_times"))))
     return repeated.select(*docs.columns)
 
 

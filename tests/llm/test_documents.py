@@ -15,6 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from corpus_pipeline import mix_to_weights
 from reelyard.llm import repeats
 from reelyard.llm.encode import ChunkEncoder
 from reelyard.llm.licences import HINTS, SENTENCES, scan_licences
@@ -131,6 +132,12 @@ def test_mix_meets_its_targets(docs, empty):
     assert taken_words(empty).count() == 0
 
 
+def test_documents_without_an_id_stay_in_the_mix(spark):
+    rows = [(None if i % 4 == 0 else i, prose(20 + i), "a") for i in range(40)] + [(None, "one and the same", "a")] * 3
+    mixed = mix_to_weights(spark, spark.createDataFrame(rows, "doc_id long, text string, source string"), "")
+    assert sorted(map(str, map(tuple, mixed.collect()))) == sorted(map(str, rows))
+
+
 def test_scores_match_counts_and_beat_single_words(docs, empty):
     held = docs.withColumn("held_out", F.col("doc_id") % 5 == 2)
     counts = collections.Counter(w for r in ROWS if r[0] % 5 != 2 for w in [*words(r[1]), "\n"])
