@@ -1,6 +1,6 @@
 """Near-duplicate vectors.
 
-Vectors are compared within their label only.  A label's vectors are dealt into shards, and
+Vectors are compared within their label and length only.  A label's vectors are dealt into shards, and
 every shard is compared with every shard of its label, each pair of shards as a task's work of
 its own.  So a label of any size is spread over the cluster.
 
@@ -66,10 +66,11 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = 0.93) -> DataFrame
     equal and their cosine is at least ``least``; ``component_id`` is the smallest id reachable over
     links, and ``kept`` marks that row.  Rows without a label, and vectors that are null or zero or
     hold null or non-finite components, are linked with nothing.  A row without an id is kept, with a
-    null component.  Rows that repeat an id count as one vector.
+    null component.  Rows that repeat an id count as one vector.  Vectors of different lengths are not
+    linked.
     """
     rows = usable(vectors.where("label is not null")).select(
-        F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"), "label", F.xxhash64("vec_id", F.lit("deal")).alias("order")
+        F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"), F.struct("label", F.size("embedding").alias("length")).alias("label"), F.xxhash64("vec_id", F.lit("deal")).alias("order")
     )
     shards = rows.groupBy(F.col("label").alias("_label")).agg(F.ceil(F.count(F.lit(1)) / F.lit(SHARD)).cast("int").alias("_shards"))
     dealt = rows.join(shards, F.col("label") == F.col("_label")).withColumn("own", F.pmod("order", F.col("_shards")).cast("int"))

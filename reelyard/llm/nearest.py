@@ -12,6 +12,7 @@ How many parts a query visits is set on the sample, where the true neighbours ar
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -143,14 +144,20 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, samp
 
     Both tables have ``vec_id`` and ``embedding``.  A query is not its own neighbour.  Equal scores
     go to the smaller id.  Vectors that are null or zero or hold null or non-finite components
-    take no part, on either side.  The index is fitted to ``sample`` rows at most and holds all.
+    take no part, on either side.  A query is compared with vectors of its own length.  Each length has
+    an index, which is fitted to ``sample`` rows at most and holds all.
     """
-    spark = vectors.sparkSession
-    rows = usable(vectors).select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
+    rows, asked = (usable(t).select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>")) for t in (vectors, queries))
+    lengths = [r[0] for r in asked.select(F.size("embedding")).distinct().collect()]
+    found = [_of_one_length(*(t.where(F.size("embedding") == n) for t in (rows, asked)), k, sample) for n in sorted(lengths) or [0]]
+    return reduce(DataFrame.unionByName, found)
+
+
+def _of_one_length(rows: DataFrame, asked: DataFrame, k: int, sample: int) -> DataFrame:
+    spark = rows.sparkSession
     drawn = rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample).toArrow()
     router = fit_router(matrix(drawn.column("embedding")), k) if drawn.num_rows else fit_router(np.empty((0, 0)))
     shared, count = spark.sparkContext.broadcast(router), rows.count()
-    asked = usable(queries).select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
 
     @F.pandas_udf("array<int>")
     def parts(embeddings):

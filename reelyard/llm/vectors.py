@@ -9,15 +9,10 @@ from pyspark.sql import functions as F
 
 
 def usable(vectors: DataFrame) -> DataFrame:
-    """Rows that can be compared: an id, and components that are all finite and not all zero.
-
-    Vectors of another length than most are left out as well.
-    """
+    """Rows that can be compared: an id, and components that are all finite and not all zero."""
     parts = F.col("embedding")
     fine = F.forall(parts, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists(parts, lambda x: x != 0)
-    rows = vectors.where(F.col("vec_id").isNotNull() & parts.isNotNull() & F.coalesce(fine, F.lit(False)))
-    usual = rows.groupBy(F.size(parts).alias("n")).count().orderBy(F.desc("count"), "n").select("n").first()
-    return rows.where(F.size(parts) == (usual[0] if usual else 0))
+    return vectors.where(F.col("vec_id").isNotNull() & parts.isNotNull() & F.coalesce(fine, F.lit(False)))
 
 
 def matrix(column: pa.ChunkedArray) -> np.ndarray:

@@ -80,3 +80,12 @@ def test_neighbours_are_found_and_ordered(spark, vectors):
     assert hits >= 0.9 * 10 * len(found)
     none = spark.createDataFrame([], SCHEMA)
     assert nearest_neighbours(none, none).count() == 0
+
+
+def test_vectors_of_rarer_lengths_are_compared_too(spark):
+    rows = [(i, [1.0, float(i), 0.0], 1) for i in range(5)] + [(10, [1.0, 2.0], 1), (11, [1.0, 2.0], 1)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int")
+    links = {r["vec_id"]: (r["n_links"], r["component_id"]) for r in near_duplicate_vectors(table).collect()}
+    assert links[10] == links[11] == (1, 10)
+    near = nearest_neighbours(table, table.where("vec_id in (2, 10)"), k=2).orderBy("query_id", "rank").collect()
+    assert [(r["query_id"], r["vec_id"]) for r in near] == [(2, 4), (2, 3), (10, 11)]
