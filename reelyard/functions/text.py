@@ -29,9 +29,10 @@ NULL_WORDS = (
     "-1.#QNAN",
 )
 
-# A release year stands in round brackets as the very last characters of a title.
-_YEAR_ENDING = r"[(][0-9]{4}[)]\z"
-_YEAR_LENGTH = 6
+# A release year stands in round brackets at the end of a title; one line feed may follow it.
+# Before it, line feeds may only be part of the white space that separates it from the title.
+_YEAR = r"[(]([0-9]{4})[)]\n?\z"
+_TITLE_WITH_YEAR = rf"(?U)\A[^\n]*(\n\s*)?{_YEAR}"
 
 
 def null_words_to_null(col: Column) -> Column:
@@ -40,19 +41,19 @@ def null_words_to_null(col: Column) -> Column:
 
 
 def has_title_year(title: Column) -> Column:
-    return title.rlike(_YEAR_ENDING)
+    return title.rlike(_TITLE_WITH_YEAR)
 
 
 def clean_title(title: Column) -> Column:
     """The title up to its release year, without white space at the end of it (non-breaking
     spaces count); the whole title when there is no year."""
-    before = F.substring(title, F.lit(1), F.length(title) - _YEAR_LENGTH)
+    before = F.regexp_replace(title, _YEAR, "")
     return F.when(has_title_year(title), F.regexp_replace(before, r"(?U)\s+\z", "")).otherwise(title)
 
 
 def release_year(title: Column) -> Column:
     """The four-digit year that ends the title, as an int; null when there is none."""
-    return F.when(has_title_year(title), F.substring(title, -5, 4).cast("int"))
+    return F.when(has_title_year(title), F.regexp_extract(title, _YEAR, 1).cast("int"))
 
 
 def request_year(year: Column) -> Column:

@@ -152,3 +152,24 @@ def enrich_catalog(catalog: DataFrame, replies: DataFrame, cap: int | None = DEF
         box_office_amount(F.col("box_office_text")).alias("box_office"),
         "rated",
     )
+
+
+def film_mart(films: DataFrame, replies: DataFrame, stats: DataFrame) -> DataFrame:
+    """The wide film table: one row per film of ``films`` with its metadata and rating figures.
+
+    ``films`` has ``movie_id, title, release_year, genres``; ``stats`` has one row per rated film with the
+    number of ratings ``n_lines`` and their ``rating_sum``.  Films without an answer or ratings keep their row.
+    """
+    asked = films.withColumn("t", F.col("title")).withColumn("y", request_year(F.col("release_year")))
+    answers = parse_lookup_replies(replies).select(*REQUEST_KEY, "director", "rated", "box_office_text")
+    return asked.join(answers, REQUEST_KEY, "left").join(stats, "movie_id", "left").select(
+        "movie_id",
+        "title",
+        "release_year",
+        "genres",
+        "director",
+        "rated",
+        box_office_amount(F.col("box_office_text")).alias("box_office"),
+        F.coalesce("n_lines", F.lit(0)).alias("rating_count"),
+        (F.col("rating_sum") / F.col("n_lines")).alias("average_rating"),
+    )

@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelyard.operators import enrichment as enr
+from reelyard.operators.catalog import movie_catalog_upsert
+from reelyard.operators.directors import film_directors
 from reelyard.operators.ratings import mean_of, per_movie_stats
-from reelyard.plans import inputs
+from reelyard.plans import inputs, merges
 from reelyard.session import work_dir
 from reelyard.sources.sinks import read_current, write_table_set
 
@@ -119,3 +121,17 @@ def box_office_by_year(spark: SparkSession, root: str) -> DataFrame:
         F.sum("box_office").cast("decimal(30,2)").alias("total_box_office"),
         F.max("box_office").alias("max_box_office"),
     )
+
+
+def director_tables_load(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Replace the tables of directors and of their films under ``store``; returns the links with names."""
+    credits = film_directors(enriched_catalog(spark, root))
+    return merges.replace_directors(spark, store or work_dir(spark, "directors"), credits)
+
+
+def film_mart_refresh(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Replace the wide film table behind dashboards under ``store``."""
+    store = store or work_dir(spark, "film-mart")
+    films, stats = movie_catalog_upsert(inputs.catalog(spark, root)), per_movie_stats(inputs.valid(spark, root))
+    write_table_set(spark, {"film_mart": enr.film_mart(films, inputs.replies(spark, root), stats)}, store)
+    return read_current(spark, store, "film_mart")

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelyard.operators import catalog as cat
+from reelyard.operators.directors import director_keys
 from reelyard.operators.ratings import merge_current_ratings
 from reelyard.sources.sinks import committed_runs, read_current, write_table_set
 
@@ -55,6 +56,20 @@ def merge_ratings(spark: SparkSession, store: str, valid_lines: DataFrame) -> Da
     return read_current(spark, store, "current")
 
 
+def replace_directors(spark: SparkSession, store: str, credits: DataFrame) -> DataFrame:
+    """Replace the tables ``directors`` and ``movie_directors`` under ``store`` together.
+
+    ``credits`` has distinct ``movie_id, director_name``.  Names that the store knows keep their ids.
+    Returns the links with names: ``movie_id, director_id, director_name``.
+    """
+    credits = credits.checkpoint()
+    keys = director_keys(credits, _existing(spark, store, "directors")).checkpoint()
+    links = credits.join(keys, "director_name").select("movie_id", "director_id")
+    write_table_set(spark, {"directors": keys, "movie_directors": links}, store)
+    written = read_current(spark, store, "movie_directors").join(read_current(spark, store, "directors"), "director_id")
+    return written.select("movie_id", "director_id", "director_name")
+
+
 def current_ratings_view(current: DataFrame) -> DataFrame:
     """The current-ratings columns without the tie-breaking line identity."""
     return current.select("user_id", "movie_id", "rating", "timestamp", "rating_lines")

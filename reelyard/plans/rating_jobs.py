@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from reelyard.functions.time import epoch_to_timestamp, month_start, week_start
 from reelyard.operators import ratings as rt
 from reelyard.operators.integrity import missing_parents
+from reelyard.operators.retention import active_months, retention_cohorts
 from reelyard.plans import inputs, merges
 from reelyard.session import work_dir
 from reelyard.sources.sinks import write_table_set
@@ -135,6 +136,11 @@ def weekly_rating_trends(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def user_retention_cohorts(spark: SparkSession, root: str) -> DataFrame:
+    """How many users who began rating in a month were active in each later one."""
+    return retention_cohorts(active_months(inputs.ratings(spark, root).where(rt.valid_condition())))
+
+
 def ratings_export_by_month(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Write valid ratings into one folder per UTC month; return per-month counts."""
     target = out or work_dir(spark, "ratings_export_by_month")

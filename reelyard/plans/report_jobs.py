@@ -25,6 +25,17 @@ def movie_etl_full_load(
     return read_current(spark, target, "movies")
 
 
+def reset_analytics_tables(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Empty the four analytics tables under ``out``; without ``out``, those of a new load.
+
+    Returns the declared columns of each table and its rows before and after.
+    """
+    if out is None:
+        out = work_dir(spark, "reset_analytics_tables")
+        etl.full_load(spark, inputs.catalog(spark, root), inputs.ratings(spark, root), inputs.replies(spark, root), out)
+    return etl.reset_tables(spark, out)
+
+
 def top_rated_movie(spark: SparkSession, root: str) -> DataFrame:
     """The cleaned title with the highest mean rating."""
     tables = planned_tables(spark, root)

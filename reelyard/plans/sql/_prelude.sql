@@ -10,17 +10,17 @@ catalog AS (
               THEN NULL ELSE genres END AS genres
   FROM movie_rows
 ),
--- Title and year: "(YYYY)" as the very last characters, Unicode white space before it dropped.
+-- Title and year: "(YYYY)" at the end or before a last line feed, Unicode white space before it dropped.
 year_match AS (
-  SELECT *, regexp_matches(title, '(?s)^(.*?)[\s\x{0B}\x{85}\pZ]*\(([0-9]{4})\)$') AS has_year FROM catalog
+  SELECT *, regexp_matches(title, '^([^\n]*?)[\s\x{0B}\x{85}\pZ]*\(([0-9]{4})\)\n?$') AS has_year FROM catalog
 ),
 titled AS (
   SELECT line_no, movie_id, genres, title AS raw_title, has_year,
-         CASE WHEN has_year THEN regexp_extract(title, '(?s)^(.*?)[\s\x{0B}\x{85}\pZ]*\(([0-9]{4})\)$', 1)
+         CASE WHEN has_year THEN regexp_extract(title, '^([^\n]*?)[\s\x{0B}\x{85}\pZ]*\(([0-9]{4})\)\n?$', 1)
               ELSE title END AS title,
-         CASE WHEN has_year THEN CAST(regexp_extract(title, '(?s)^(.*?)[\s\x{0B}\x{85}\pZ]*\(([0-9]{4})\)$', 2) AS INTEGER)
+         CASE WHEN has_year THEN CAST(regexp_extract(title, '^([^\n]*?)[\s\x{0B}\x{85}\pZ]*\(([0-9]{4})\)\n?$', 2) AS INTEGER)
               END AS release_year,
-         CASE WHEN has_year THEN regexp_extract(title, '(?s)^(.*?)[\s\x{0B}\x{85}\pZ]*\(([0-9]{4})\)$', 2)
+         CASE WHEN has_year THEN regexp_extract(title, '^([^\n]*?)[\s\x{0B}\x{85}\pZ]*\(([0-9]{4})\)\n?$', 2)
               ELSE '' END AS y
   FROM year_match
 ),

@@ -9,8 +9,10 @@ within the service's rate.  The stored replies are read back, so later steps nev
 service again (a lazy plan would re-run the calls on every action).
 
 Timeouts, refusals for too many calls and server errors are not answers.  They are retried
-at once a few times; if they persist, the last one is stored for the record, and a capture
-with ``ask_failed_again`` asks again.  A task retried after a failure may repeat its calls.
+at once a few times; if they persist, the last one is stored for the record: in a table of its
+own if the caller names one, so that the next capture asks again, or else among the replies,
+where a capture with ``ask_failed_again`` asks again.  A task retried after a failure may repeat
+its calls.
 """
 
 from __future__ import annotations
@@ -28,6 +30,9 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelyard.functions.replies import is_hit
+from reelyard.session import work_dir
+
 REPLY_SCHEMA = "t string, y string, http_status int, body string, fetched_at timestamp"
 TRANSPORT_ERROR_STATUS = 599
 #: Request timeout and too many requests; with all server errors, these say nothing about the film.
@@ -75,6 +80,30 @@ class HttpLookup:
             return TRANSPORT_ERROR_STATUS, json.dumps({"transport_error": type(err).__name__})
 
 
+class StoredAnswers:
+    """Answers requests from replies stored earlier, for loads without the service.
+
+    Requests are joined with all replies that found a film; others are answered "not found".
+    """
+
+    def __init__(self, replies: DataFrame):
+        self._hits = replies.where(is_hit(F.col("http_status"), F.col("body"))).drop("type")
+
+    def answer(self, requests: DataFrame) -> DataFrame:
+        return requests.join(self._hits, ["t", "y"], "left").select(
+            "t",
+            "y",
+            F.coalesce("http_status", F.lit(404)).alias("http_status"),
+            "body",
+            F.coalesce("fetched_at", F.current_timestamp()).alias("fetched_at"),
+        )
+
+
+def is_answer(http_status: F.Column) -> F.Column:
+    """Whether the service said something about the film, be it that there is none."""
+    return (http_status < 500) & ~http_status.isin(*RETRIED_STATUSES)
+
+
 def _fetch_with_retries(fetch: Fetch, request: tuple[str, str, str], pause_seconds: float, attempts: int):
     """The service's reply, after up to ``attempts`` calls with doubling pauses."""
     for attempt in range(attempts):
@@ -112,23 +141,25 @@ def capture_replies(
     spark: SparkSession,
     requests: DataFrame,
     store: str,
-    fetch: Fetch,
+    fetch: Fetch | StoredAnswers,
     calls_per_second: float = 20.0,
     tasks: int | None = None,
     requests_per_commit: int = 1000,
     attempts: int = 3,
     ask_failed_again: bool = False,
+    failures: str | None = None,
 ) -> DataFrame:
     """Fetch every request (``t, y, type``) without a stored reply, append the replies to
     ``store`` and return all stored replies.
 
     With ``ask_failed_again``, requests whose stored replies are all failures are fetched too.
+    With a folder ``failures``, calls that fail to the end are recorded there and never in ``store``.
     """
     previous = stored_replies(spark, store)
     pending = requests.select("t", "y", "type").distinct()
     if previous is not None:
         if ask_failed_again:
-            previous = previous.where((F.col("http_status") < 500) & ~F.col("http_status").isin(*RETRIED_STATUSES))
+            previous = previous.where(is_answer(F.col("http_status")))
         pending = pending.join(previous.select("t", "y").distinct(), ["t", "y"], "left_anti")
     pending = pending.checkpoint()
     batches = max(1, math.ceil(pending.count() / requests_per_commit))
@@ -136,6 +167,15 @@ def capture_replies(
     pause = tasks / calls_per_second
     for number in range(batches):
         batch = pending.where(F.pmod(F.xxhash64("t", "y"), F.lit(batches)) == number)
-        fetched = batch.repartition(tasks).mapInPandas(_fetch_partitions(fetch, pause, attempts), REPLY_SCHEMA)
+        if isinstance(fetch, StoredAnswers):
+            fetched = fetch.answer(batch)
+        else:
+            fetched = batch.repartition(tasks).mapInPandas(_fetch_partitions(fetch, pause, attempts), REPLY_SCHEMA)
+        if failures is not None:
+            # Written first, because reading the batch twice would call the service twice.
+            fetched.write.parquet(called := work_dir(spark, "called"))
+            fetched = spark.read.schema(REPLY_SCHEMA).parquet(called)
+            fetched.where(~is_answer(F.col("http_status"))).write.mode("append").parquet(failures)
+            fetched = fetched.where(is_answer(F.col("http_status")))
         fetched.write.mode("append").parquet(store)
     return spark.read.schema(REPLY_SCHEMA).parquet(store)

@@ -69,6 +69,12 @@ def current_run(spark: SparkSession, root: str) -> str:
     return runs[-1]
 
 
+def tables_in(spark: SparkSession, run: str) -> list[str]:
+    """Names of the tables that a run folder holds."""
+    fs, path = _fs(spark, run)
+    return sorted(status.getPath().getName() for status in fs.listStatus(path) if status.isDirectory())
+
+
 def read_current(spark: SparkSession, root: str, name: str) -> DataFrame:
     """The named table of the newest committed run."""
     return spark.read.parquet(f"{current_run(spark, root)}/{name}")

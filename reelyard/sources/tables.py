@@ -27,6 +27,8 @@ REPLY_COLUMNS = {
     "body": "string",
     "fetched_at": "timestamp",
 }
+PANEL_FILM_COLUMNS = {"movieId": "bigint", "title": "string", "genres": "string", "plot": "string"}
+PANEL_RATING_COLUMNS = {"rating_no": "bigint", "userId": "bigint", "movieId": "bigint", "rating": "double", "timestamp": "bigint"}
 
 
 class MissingColumnError(ValueError):
@@ -59,3 +61,13 @@ def read_rating_rows(spark: SparkSession, root: str) -> DataFrame:
 def read_lookup_replies(spark: SparkSession, root: str) -> DataFrame:
     """Stored metadata-service replies: ``t, y, http_status, body, fetched_at``."""
     return bind_columns(spark.read.parquet(table_path(root, "lookup_replies")), REPLY_COLUMNS, "lookup_replies")
+
+
+def read_panel_films(spark: SparkSession, root: str) -> DataFrame:
+    """Films of the rating panel: ``movieId, title, genres, plot``."""
+    return bind_columns(spark.read.parquet(table_path(root, "panel_films")), PANEL_FILM_COLUMNS, "panel_films")
+
+
+def read_panel_ratings(spark: SparkSession, root: str) -> DataFrame:
+    """Ratings of the panel's films: ``rating_no, userId, movieId, rating, timestamp``."""
+    return bind_columns(spark.read.parquet(table_path(root, "panel_ratings")), PANEL_RATING_COLUMNS, "panel_ratings")

@@ -26,3 +26,17 @@ def test_sql_over_registered_tables(spark, raw_dir, tmp_path, as_views):
         drop_tables(spark)
     names = {t.name for t in spark.catalog.listTables()}
     assert not names & set(LOAD_TABLES)
+
+
+def test_a_reset_leaves_empty_typed_tables(spark, raw_dir, tmp_path):
+    out = str(tmp_path / "load")
+    first = etl.reset_tables(spark, out).collect()
+    assert len(first) == 17 and {(r.rows_before, r.rows_after) for r in first} == {(0, 0)}
+    report_jobs.movie_etl_full_load(spark, write_raw(spark, raw_dir, CATALOG, RATINGS, REPLIES), out, cap=CAP)
+    report = report_jobs.reset_analytics_tables(spark, str(raw_dir), out).collect()
+    before = {r.table_name: r.rows_before for r in report}
+    assert before["movies"] == len(CATALOG) and before["ratings"] == len(RATINGS) and before["movie_genres"] > before["genres"] > 0
+    for name, table in etl.loaded_tables(spark, out).items():
+        assert table.count() == 0
+        assert table.dtypes == [(r.column_name, r.column_type) for r in report if r.table_name == name]
+    assert {r.rows_before for r in etl.reset_tables(spark, out).collect()} == {0}

@@ -17,8 +17,8 @@ titles = st.lists(st.lists(TITLE_CHARS, max_size=8).map("".join), min_size=20, m
 MONEY_CHARS = st.sampled_from(list("$,0123456789.-+ £NA/e"))
 amounts = st.lists(st.text(alphabet=MONEY_CHARS, max_size=12), min_size=20, max_size=60)
 
-# The year rule: "(" four digits ")" as the very last characters, Unicode white space before it dropped.
-YEAR_RULE = re.compile(r"(.*?)\s*\(([0-9]{4})\)\Z", re.S)
+# The year rule: a text without line feeds, white space, "(" four digits ")" and at most one line feed.
+YEAR_RULE = re.compile(r"([^\n]*?)\s*\(([0-9]{4})\)\n?")
 
 
 def expected_title(title: str):

@@ -28,7 +28,7 @@ def test_csv_lines_of_files_in_several_splits(spark, tmp_path):
         (tmp_path / name).write_text(f"userId,movieId,rating,timestamp\n{lines}\n")
     spark.conf.set("spark.sql.files.maxPartitionBytes", "2m")
     try:
-        read = read_rating_csv(spark, str(tmp_path))
+        read = read_rating_csv(spark, str(tmp_path), multi_line=False)
         assert read.count() == 1_200_000
         assert read.where("src_line <> userId").count() == 0
     finally:
@@ -38,8 +38,8 @@ def test_csv_lines_of_files_in_several_splits(spark, tmp_path):
 @pytest.mark.parametrize(
     ("title", "expected"),
     [
-        ("A\nB (2001)", ("A\nB", 2001)),
-        ("A (2001)\n", ("A (2001)\n", None)),
+        ("A\nB (2001)", ("A\nB (2001)", None)),
+        ("A (2001)\n", ("A", 2001)),
         ("(1999)", ("", 1999)),
         ("A (1990) (2001)", ("A (1990)", 2001)),
         ("A (2001)", ("A", 2001)),

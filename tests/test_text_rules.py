@@ -30,6 +30,14 @@ def test_title_and_year(spark):
         ("Tab\t (2004)", "Tab", 2004),
         ("Return (2011)\r", "Return (2011)\r", None),
         ("Range (2006–2007)", "Range (2006–2007)", None),
+        ("Last Line (2001)\n", "Last Line", 2001),
+        ("Two Feeds (2001)\n\n", "Two Feeds (2001)\n\n", None),
+        ("Feed Before\n (2001)", "Feed Before", 2001),
+        ("Feeds Before \n\t\n(2001)\n", "Feeds Before", 2001),
+        ("Feed\nBetween (2001)", "Feed\nBetween (2001)", None),
+        ("\nFeed First (2001)", "\nFeed First (2001)", None),
+        ("\n(2001)", "", 2001),
+        ("Carriage\rReturn (2001)", "Carriage\rReturn", 2001),
         ("(1999)", "", 1999),
         ("   Leading (1990)", "   Leading", 1990),
         ("No Year", "No Year", None),
