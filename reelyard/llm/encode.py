@@ -24,19 +24,21 @@ _CHUNK = re.compile(
     rf"[{_SPACE}]?[^\W_İ]++(?=[{_SPACE}!-&(-/:-@\[-`{{-~]|\Z)|[{_SPACE}]+(?=[{_SPACE}][^{_SPACE}])|[{_SPACE}]?[^{_SPACE}]+|[{_SPACE}]+"
 )
 
-_encoders: dict[str, ChunkEncoder] = {}
+_encoders: dict[tuple[str, bool], ChunkEncoder] = {}
 
 
 class ChunkEncoder(dict):
     """Encodes texts as little-endian unsigned 32-bit token ids; holds the ids of known chunks."""
 
-    def __init__(self, definition: str, kept: int = KEPT) -> None:
+    def __init__(self, definition: str, kept: int = KEPT, plain: bool = False) -> None:
+        """``plain``: the strings of special tokens are ordinary text."""
         from tokenizers import Tokenizer
 
         super().__init__()
         self._kept = kept
         self._tokenizer = Tokenizer.from_str(definition)
-        added = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
+        self._tokenizer.encode_special_tokens = plain
+        added = [t.content for t in self._tokenizer.get_added_tokens_decoder().values() if not (plain and t.special)]
         self._added = re.compile("|".join(map(re.escape, added)) or r"(?!)", re.IGNORECASE)
         # Signs at the start of an added token are quick to look for and seldom there.
         self._marks = {re.match(r"\W*", token)[0] for token in added}
@@ -85,14 +87,18 @@ class ChunkEncoder(dict):
 class SharedTokenizer:
     """The tokenizer file at ``path``, read once and sent to every worker."""
 
-    def __init__(self, spark: SparkSession, path: str, kept: int = KEPT) -> None:
+    def __init__(self, spark: SparkSession, path: str, kept: int = KEPT, plain: bool = False) -> None:
         with open(path, encoding="utf-8") as file:
             self._definition = spark.sparkContext.broadcast(file.read())
-        self._path, self._kept = path, kept
+        self._path, self._kept, self._plain = path, kept, plain
+
+    @property
+    def definition(self) -> str:
+        return self._definition.value
 
     def encoder(self) -> ChunkEncoder:
         """This process's encoder, with the chunks that it already knows."""
-        if self._path not in _encoders:
+        if (self._path, self._plain) not in _encoders:
             _encoders.clear()
-            _encoders[self._path] = ChunkEncoder(self._definition.value, self._kept)
-        return _encoders[self._path]
+            _encoders[self._path, self._plain] = ChunkEncoder(self._definition.value, self._kept, self._plain)
+        return _encoders[self._path, self._plain]

@@ -11,16 +11,20 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelyard.llm.align import align_tokens, link_support
 from reelyard.llm.licences import scan_licences
 from reelyard.llm.mixing import taken_words
 from reelyard.llm.near_dup import near_duplicates
 from reelyard.llm.near_vectors import near_duplicate_vectors
 from reelyard.llm.nearest import nearest_neighbours
 from reelyard.llm.packing import pack_documents
+from reelyard.llm.periodic import longest_run, periodic_runs
 from reelyard.llm.quality import fit_quality, score_quality
 from reelyard.llm.repeats import remove_repeats
 from reelyard.llm.scoring import score_texts
+from reelyard.llm.sharding import deal_into_shards
 from reelyard.llm.token_files import ids_crc32, read_token_files, write_token_files
+from reelyard.llm.work import settle
 from reelyard.session import work_dir
 
 
@@ -94,3 +98,32 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
 def packed_documents(spark: SparkSession, root: str) -> DataFrame:
     """Every document's pieces and their places in training sequences of 4096 tokens."""
     return pack_documents(_documents(spark, root), tokenizer_file("word_bpe_49k.json"), end_id=1)
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Every document's longest periodic run, and checksums of all its runs and of what is left without repeats."""
+    listed = F.expr("array_join(transform(runs, r -> concat(r.start, ',', r.length, ',', r.period, '\\n')), '')")
+    found = periodic_runs(docs).withColumn("best", longest_run())
+    return found.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "best.start",
+        "best.length",
+        "best.period",
+        F.floor(1000 * F.col("best.length") / F.col("best.period")).alias("exponent_milli"),
+        F.sha2(listed, 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def token_alignment(spark: SparkSession, root: str) -> DataFrame:
+    """How two tokenizers' tokens correspond in every document, and how usual its links are in the corpus."""
+    aligned = align_tokens(_documents(spark, root), tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
+    checked = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    return link_support(settle(aligned.withColumn("groups_sha256", checked).drop("groups"), "alignment/documents"))
+
+
+def sharded_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's place in 40 shards of nearly equal size."""
+    dealt = deal_into_shards(_documents(spark, root), shards=40)
+    return dealt.select("*", F.lit("bytes").alias("law"), F.lit(None).cast("int").alias("grown_shard"))
