@@ -6,7 +6,9 @@
 3. Every vector is filed under its most probable part.  A query goes to its several most
    probable parts and is compared exactly with all that is filed there.
 
-How many parts a query visits is set on the sample, where the true neighbours are known.
+How many parts a query visits is set on the sample, where the true neighbours are known.  It visits
+more if those hold too few vectors.  The number of parts grows with the table, as far as the sample can
+tell them apart.
 """
 
 from __future__ import annotations
@@ -15,6 +17,7 @@ from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,7 +25,8 @@ from pyspark.sql import functions as F
 from reelyard.llm.vectors import matrix, usable
 
 SAMPLE = 10_000
-PARTS = 16
+#: Parts at least, vectors a part should have, and sample rows that it needs.
+PARTS, _PART, _LEARNED = 16, 4096, 64
 RECALL = 0.97
 #: Vectors and queries that meet in one task's group.
 _FILED, _ASKED = 16_384, 4096
@@ -47,7 +51,8 @@ def neighbour_graph(vectors: np.ndarray, k: int) -> np.ndarray:
     for start in range(0, len(vectors), 256):
         near = vectors[start : start + 256] @ vectors.T
         near[np.arange(len(near)), np.arange(start, start + len(near))] = -np.inf
-        found.append(np.argpartition(-near, min(k, near.shape[1] - 1), axis=1)[:, :k])
+        # A copy, as a slice would keep the order of all rows in memory.
+        found.append(np.argpartition(-near, min(k, near.shape[1] - 1), axis=1)[:, :k].astype(np.int32))
     return np.concatenate(found)
 
 
@@ -154,25 +159,46 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, samp
 
 
 def _of_one_length(rows: DataFrame, asked: DataFrame, k: int, sample: int) -> DataFrame:
-    spark = rows.sparkSession
+    spark, count = rows.sparkSession, rows.count()
     drawn = rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample).toArrow()
-    router = fit_router(matrix(drawn.column("embedding")), k) if drawn.num_rows else fit_router(np.empty((0, 0)))
-    shared, count = spark.sparkContext.broadcast(router), rows.count()
+    parts = PARTS
+    while parts * _PART < count and 2 * parts * _LEARNED <= drawn.num_rows:
+        parts *= 2
+    router = fit_router(matrix(drawn.column("embedding")), k, parts) if drawn.num_rows else fit_router(np.empty((0, 0)))
+    shared, parts = spark.sparkContext.broadcast(router), router.out.shape[1]
+
+    @F.pandas_udf("int")
+    def own_part(embeddings: pd.Series) -> pd.Series:
+        return pd.Series(shared.value.order(np.stack(embeddings.to_numpy()))[:, 0].astype(np.int32))
+
+    def sizes(table: DataFrame) -> np.ndarray:
+        found = {r["part"]: r["count"] for r in table.groupBy("part").count().collect()}
+        return np.array([found.get(part, 0) for part in range(parts)])
+
+    filed = rows.withColumn("part", own_part("embedding"))
+    held = sizes(filed)
 
     @F.pandas_udf("array<int>")
-    def parts(embeddings):
-        import pandas as pd
-
-        return pd.Series(list(shared.value.order(np.stack(embeddings.to_numpy())).astype(np.int32)))
-
-    # A part may hold copies without number, so it is cut into blocks by id.
-    blocks = max(1, -(-count // _FILED))
-    groups = max(1, -(-asked.count() // _ASKED))
-    filed = rows.select("*", F.element_at(parts("embedding"), 1).alias("part"), F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).alias("block"), F.lit(False).alias("asks"))
-    filed = filed.withColumn("ask_block", F.explode(F.sequence(F.lit(0), F.lit(groups - 1)).cast("array<long>")))
-    visiting = asked.withColumn("part", F.explode(F.slice(parts("embedding"), 1, router.visits)))
-    visiting = visiting.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)).cast("array<long>"))).withColumn("asks", F.lit(True))
-    visiting = visiting.withColumn("ask_block", F.pmod(F.xxhash64("vec_id", F.lit(1)), F.lit(groups)))
+    def visited_parts(embeddings: pd.Series) -> pd.Series:
+        order = shared.value.order(np.stack(embeddings.to_numpy())).astype(np.int32)
+        short = (np.cumsum(held[order], axis=1) <= k).sum(1)  # the query itself may be among those held
+        return pd.Series([row[: max(shared.value.visits, n + 1)] for row, n in zip(order, short.tolist())])
+
+    visiting = asked.withColumn("part", F.explode(visited_parts("embedding")))
+    # A part may hold copies without number, so it is cut into blocks by id, and so are its queries.
+    blocks, ask_blocks = (
+        F.element_at(F.array(*[F.lit(int(max(1, -(-n // most)))).cast("long") for n in table]), F.col("part") + 1)
+        for table, most in ((held, _FILED), (sizes(visiting), _ASKED))
+    )
+
+    def dealt(table: DataFrame, own: str, own_blocks: F.Column, other: str, other_blocks: F.Column) -> DataFrame:
+        """Each row in its own block, once for every block of the other side."""
+        return table.withColumn(own, F.pmod(F.xxhash64("vec_id"), own_blocks)).withColumn(
+            other, F.explode(F.sequence(F.lit(0).cast("long"), other_blocks - 1))
+        )
+
+    filed = dealt(filed.withColumn("asks", F.lit(False)), "block", blocks, "ask_block", ask_blocks)
+    visiting = dealt(visiting.withColumn("asks", F.lit(True)), "ask_block", ask_blocks, "block", blocks)
     found = (
         filed.unionByName(visiting)
         .groupBy("part", "block", "ask_block")

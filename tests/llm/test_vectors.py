@@ -82,6 +82,18 @@ def test_neighbours_are_found_and_ordered(spark, vectors):
     assert nearest_neighbours(none, none).count() == 0
 
 
+def test_queries_in_a_small_distant_group_get_full_lists(spark):
+    # Made up: fifteen large groups and a small one far from all others.
+    draw = np.random.default_rng(3)
+    centres = draw.normal(size=(16, 32)) * 10
+    group = np.concatenate([np.repeat(np.arange(15), 66), np.full(7, 15)])
+    x = centres[group] + draw.normal(size=(len(group), 32))
+    rows = [(i, v.tolist()) for i, v in enumerate(x)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = nearest_neighbours(table, table.where("vec_id >= 980 or vec_id % 50 = 0"), k=20).groupBy("query_id").count().collect()
+    assert len(found) == 17 + 20 and {r["count"] for r in found} == {20}
+
+
 def test_vectors_of_rarer_lengths_are_compared_too(spark):
     rows = [(i, [1.0, float(i), 0.0], 1) for i in range(5)] + [(10, [1.0, 2.0], 1), (11, [1.0, 2.0], 1)]
     table = spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int")
