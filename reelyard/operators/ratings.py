@@ -190,3 +190,38 @@ def per_movie_stats(ratings: DataFrame) -> DataFrame:
 def mean_of(total: F.Column, count: F.Column) -> F.Column:
     """``total / count``, null when there is nothing to average."""
     return F.when(count > 0, total / count)
+
+
+def _earlier_lines(lines: DataFrame, key: str, prefix: str) -> DataFrame:
+    """Add count and mean of the lines of the same ``key`` with a smaller timestamp.
+
+    Lines are compared within a day; whole days before it come from a table of daily sums.  So the lines of
+    a very popular film never meet in one task.
+    """
+    day, rating = F.floor(F.col("timestamp") / 86400), F.col("rating")
+    dated = lines.withColumn("_day", day)
+    daily = dated.groupBy(key, "_day").agg(F.count(F.lit(1)).alias("_n"), F.sum("rating").alias("_s"))
+    before = Window.partitionBy(key).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    daily = daily.select(key, "_day", F.sum("_n").over(before).alias("_n"), F.sum("_s").over(before).alias("_s"))
+    same_day = Window.partitionBy(key, "_day").orderBy("timestamp").rangeBetween(Window.unboundedPreceding, -1)
+    count = F.coalesce("_n", F.lit(0)) + F.count(F.lit(1)).over(same_day)
+    total = F.coalesce("_s", F.lit(0.0)) + F.coalesce(F.sum(rating).over(same_day), F.lit(0.0))
+    known = dated.join(daily, [key, "_day"]).withColumn(f"{prefix}_count", count).withColumn("_total", total)
+    average = mean_of(F.col("_total"), F.col(f"{prefix}_count"))
+    return known.withColumn(f"{prefix}_average", average).drop("_day", "_n", "_s", "_total")
+
+
+def rating_history(valid: DataFrame) -> DataFrame:
+    """Each valid line with number and mean of the earlier ratings of its user and of its film.
+
+    Only lines with a smaller timestamp count, so nothing that happens later changes a row.
+    """
+    return _earlier_lines(_earlier_lines(valid, "user_id", "user"), "movie_id", "movie").select(
+        "src_file", "src_line", "user_id", "movie_id", "rating", "timestamp", "user_count", "user_average", "movie_count", "movie_average"
+    )
+
+
+def pseudonyms(user_ids: DataFrame, secret: str) -> DataFrame:
+    """``user_id, pseudonym``: numbers from 1, in an order that only the secret tells."""
+    hidden = F.sha2(F.concat(F.lit(secret), F.col("user_id").cast("string")), 256)
+    return dense_sequence(user_ids.select("user_id").distinct().withColumn("_hidden", hidden), [F.col("_hidden")], "pseudonym").drop("_hidden")

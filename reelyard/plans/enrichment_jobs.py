@@ -9,6 +9,7 @@ from reelyard.operators import enrichment as enr
 from reelyard.operators.catalog import movie_catalog_upsert
 from reelyard.operators.directors import film_directors
 from reelyard.operators.ratings import mean_of, per_movie_stats
+from reelyard.operators.search_index import film_words
 from reelyard.plans import inputs, merges
 from reelyard.session import work_dir
 from reelyard.sources.sinks import read_current, write_table_set
@@ -135,3 +136,15 @@ def film_mart_refresh(spark: SparkSession, root: str, store: str | None = None)
     films, stats = movie_catalog_upsert(inputs.catalog(spark, root)), per_movie_stats(inputs.valid(spark, root))
     write_table_set(spark, {"film_mart": enr.film_mart(films, inputs.replies(spark, root), stats)}, store)
     return read_current(spark, store, "film_mart")
+
+
+def film_search_index(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Replace the word index of the film search under ``store``.
+
+    Rows are stored in order of word and film, so a search for a word reads only the files and blocks whose
+    range of words includes it.
+    """
+    store = store or work_dir(spark, "search-index")
+    ordered = film_words(enriched_catalog(spark, root)).orderBy("word", "movie_id")
+    write_table_set(spark, {"film_words": ordered}, store)
+    return read_current(spark, store, "film_words").select("word", "movie_id", "in_title", "in_plot", "film_count")

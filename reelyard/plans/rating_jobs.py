@@ -13,7 +13,8 @@ from reelyard.operators.integrity import missing_parents
 from reelyard.operators.retention import active_months, retention_cohorts
 from reelyard.plans import inputs, merges
 from reelyard.session import work_dir
-from reelyard.sources.sinks import write_table_set
+from reelyard.sources.csv_files import read_rating_csv, write_csv
+from reelyard.sources.sinks import RUNS, commit_run, new_run_id, write_table_set
 
 
 def export_by_month(spark: SparkSession, valid: DataFrame, target: str, rows_per_file: int = 5_000_000) -> str:
@@ -136,6 +137,29 @@ def weekly_rating_trends(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def rating_history_features(spark: SparkSession, root: str) -> DataFrame:
+    """Every valid line with what was known about its user and film before it."""
+    return rt.rating_history(inputs.valid(spark, root))
+
+
+def public_ratings_release(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Publish films and valid ratings as CSV files under ``out``; returns the ratings as read back from them.
+
+    Raters get new numbers in each release.  Their order comes from a secret that is never stored, so neither
+    the files nor a list of the original ids tells who is who.  Readers take the newest committed release.
+    """
+    release = f"{out or work_dir(spark, 'public-ratings')}/{RUNS}/{new_run_id()}"
+    films = inputs.catalog(spark, root).orderBy("line_no")
+    write_csv(films.select(F.col("movie_id").alias("movieId"), "title", "genres"), f"{release}/films")
+    valid = inputs.valid(spark, root)
+    names = rt.pseudonyms(valid, secrets.token_hex(32))
+    # Sorted by what is public, as the order of the original files could tell raters apart.
+    public = valid.join(names, "user_id").select(F.col("pseudonym").alias("userId"), F.col("movie_id").alias("movieId"), "rating", "timestamp")
+    write_csv(public.orderBy("timestamp", "movieId", "userId"), f"{release}/ratings")
+    commit_run(spark, release)
+    return rt.scan_rating_files(read_rating_csv(spark, f"{release}/ratings")).select("user_id", "movie_id", "rating", "timestamp")
+
+
 def user_retention_cohorts(spark: SparkSession, root: str) -> DataFrame:
     """How many users who began rating in a month were active in each later one."""
     return retention_cohorts(active_months(inputs.ratings(spark, root).where(rt.valid_condition())))

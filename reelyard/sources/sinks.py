@@ -43,9 +43,14 @@ def write_table_set(
         if partition_by and name in partition_by:
             writer = writer.partitionBy(*partition_by[name])
         writer.parquet(f"{run}/{name}")
+    commit_run(spark, run)
+    return run
+
+
+def commit_run(spark: SparkSession, run: str) -> None:
+    """Mark a run folder as complete, which makes it the one that readers take."""
     fs, marker = _fs(spark, f"{run}/{COMMIT_MARKER}")
     fs.create(marker, True).close()
-    return run
 
 
 def committed_runs(spark: SparkSession, root: str) -> list[str]:
