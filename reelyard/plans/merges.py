@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelyard.operators import catalog as cat
+from reelyard.operators import catalog_merge
 from reelyard.operators.directors import director_keys
-from reelyard.operators.ratings import merge_current_ratings
+from reelyard.operators.ratings import merge_current_ratings, valid_condition, valid_ratings
 from reelyard.sources.sinks import committed_runs, read_current, write_table_set
 
 
@@ -70,6 +71,31 @@ def replace_directors(spark: SparkSession, store: str, credits: DataFrame) -> Da
     return written.select("movie_id", "director_id", "director_name")
 
 
+def merge_second_catalog(
+    spark: SparkSession, store: str, catalog: DataFrame, ratings: DataFrame, delivered: DataFrame, delivered_ratings: DataFrame
+) -> DataFrame:
+    """Write films and ratings of two sites under ``store``, as the tables ``films`` and ``ratings``.
+
+    All four inputs are scanned lines.  Returns, per delivered film, its ids and how many ratings it
+    brought and its merged film has.
+    """
+    last = [df.agg(F.max("movie_id")).first()[0] or 0 for df in (catalog, ratings)]
+    ids = catalog_merge.merged_ids(catalog, delivered, max(last)).checkpoint()
+    valid = valid_ratings(ratings)
+    tables = {"films": catalog_merge.merged_films(catalog, ids), "ratings": catalog_merge.merged_ratings(valid, delivered_ratings, ids)}
+    write_table_set(spark, tables, store)
+    brought = delivered_ratings.where(valid_condition()).select(*catalog_merge.RATING).distinct().groupBy("movie_id").agg(F.count(F.lit(1)).alias("added"))
+    total = read_current(spark, store, "ratings").groupBy("movie_id").agg(F.count(F.lit(1)).alias("total"))
+    counted = ids.join(brought.withColumnRenamed("movie_id", "source_movie_id"), "source_movie_id", "left").join(total, "movie_id", "left")
+    return counted.select(
+        "source_movie_id",
+        "known_movie_id",
+        "movie_id",
+        F.coalesce("added", F.lit(0)).alias("added_ratings"),
+        F.coalesce("total", F.lit(0)).alias("total_ratings"),
+    )
+
+
 def current_ratings_view(current: DataFrame) -> DataFrame:
     """The current-ratings columns without the tie-breaking line identity."""
     return current.select("user_id", "movie_id", "rating", "timestamp", "rating_lines")
