@@ -28,6 +28,7 @@ SENTENCES = {
     "apache-copy": "You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0",
     "apache-warranty": "Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on an \"AS IS\" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.",
     "apache-language": "See the License for the specific language governing permissions and limitations under the License.",
+    "apache-text": "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/",
     "gpl3-named": "This work is licensed under the GNU General Public License, version 3.",
     "gpl3-later": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
     "gpl2-later": "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version.",
@@ -62,6 +63,7 @@ RULES = [
     ("Apache-2.0", ["apache-comply", "apache-copy", "apache-warranty", "apache-language"]),
     ("Apache-2.0", ["apache-comply"]),
     ("Apache-2.0", ["apache-named"]),
+    ("Apache-2.0", ["apache-text"]),
     ("MIT", ["mit-grant", "mit-notice"]),
     ("MIT", ["mit-named"]),
     ("MIT", ["mit-licensed"]),
@@ -121,21 +123,26 @@ for _short, _long in {
     NAMED[f"CC-{_short}-4.0"] = [f"CC {_short} 4.0", f"Creative Commons {_long} 4.0 International License"]
     NAMED[f"CC-{_short}-3.0"] = [f"CC {_short} 3.0", f"Creative Commons {_long} 3.0 Unported License"]
 
-# The notices of the Free Software Foundation differ in the licence, its version and one sign.
-for _spdx, _title, _version, _details in [
-    ("GPL-2.0", "General Public License", "2", "gpl-details"),
-    ("GPL-3.0", "General Public License", "3", "gpl-details"),
-    ("LGPL-2.0", "Library General Public License", "2", "lgpl2-details"),
-    ("LGPL-2.1", "Lesser General Public License", "2.1", "lgpl-details"),
-    ("LGPL-3.0", "Lesser General Public License", "3", "lgpl-details"),
-    ("AGPL-3.0", "Affero General Public License", "3", "agpl-details"),
+# The notices of the Free Software Foundation differ in the licence, its version and one sign.  The licences
+# themselves open with title, version and date, and end with the notice as an example.
+for _spdx, _title, _version, _date, _details in [
+    ("GPL-2.0", "General Public License", "2", "June 1991", "gpl-details"),
+    ("GPL-3.0", "General Public License", "3", "29 June 2007", "gpl-details"),
+    ("LGPL-2.0", "Library General Public License", "2", "June 1991", "lgpl2-details"),
+    ("LGPL-2.1", "Lesser General Public License", "2.1", "February 1999", "lgpl-details"),
+    ("LGPL-3.0", "Lesser General Public License", "3", "29 June 2007", "lgpl-details"),
+    ("AGPL-3.0", "Affero General Public License", "3", "19 November 2007", "agpl-details"),
 ]:
+    _opening = f"{_spdx} text"
+    SENTENCES[_opening] = f"GNU {_title} Version {_version}, {_date}"
     for _sign in ",;":
         _grant = f"This program is free software: you can redistribute it and/or modify it under the terms of the GNU {_title} as published by the Free Software Foundation{_sign}"
         for _kind, _which in (("or-later", f"either version {_version} of the License, or (at your option) any later version."), ("only", f"version {_version} of the License.")):
             _key = f"{_spdx}-{_kind}{_sign}"
             SENTENCES[_key] = f"{_grant} {_which}"
+            RULES.insert(0, (f"{_spdx}-only", [_opening, _key, "gpl-warranty", _details]))
             RULES += [(f"{_spdx}-{_kind}", [_key, "gpl-warranty", _details]), (f"{_spdx}-{_kind}", [_key])]
+    RULES.append((f"{_spdx}-only", [_opening]))
 
 for _spdx, _names in NAMED.items():
     for _name in _names:
@@ -150,6 +157,8 @@ HINTS = "(?i)licen[cs]e|copyright|permi(t|ssion)|warrant|redistribut|public doma
 # A sentence ends with a sign and white space; list marks before the next one go with it.
 _ENDS = r"(?<=[.:;!?])\s+(?:[0-9a-z*-][.)]?\s+)?"
 _LINES = r"\s*[\r\n]+\s*"
+# So does a paragraph, such as a copyright line before the licence.
+_PARAGRAPH = r"\r?\n[ \t]*\r?\n\s*"
 _LEADERS = r"(?m)^[ \t]*(?://+|#+|\*+|--+|;+)[ \t]*"
 # A holder's name may have stops, so it is replaced before the text is cut.
 _HOLDER = r"neither the names? of [^:;]{1,300}?\s+nor the names of (?:its|their|any|other|the)\s+contributors"
@@ -158,6 +167,7 @@ _SAME_HOLDER = "neither the name of the copyright holder nor the names of its co
 _VARIABLE = [
     (r"\bhttps\b", "http"),
     (r"^(?:(?:this|the) [a-z]+ (?:is|are) )?(?:licen[cs]ed|released|distributed|published|(?:made )?available) under (?:the terms of )?(?:the |an? )?", "licensed under "),
+    (r" see (?:the )?[a-z ]{0,60}\bfile(?: for (?:more |full )?(?:details|information))?$", ""),
     (r"^.{1,100} is free software$", "this program is free software"),
     (r"^.{1,100} is distributed in the hope that it will be useful but without any warranty$", "this program is distributed in the hope that it will be useful but without any warranty"),
     (r"^to the extent possible under law .{1,200} ha(?:s|ve) waived all copyright and related or neighboring rights to .{1,200}$", "to the extent possible under law all rights are waived"),
@@ -219,7 +229,7 @@ def scan_licences(docs: DataFrame) -> DataFrame:
     its own after text without a full stop.  Other columns are ignored.
     """
     hinted = docs.select("doc_id", F.when(F.col("text").rlike(HINTS), F.col("text")).alias("text"))
-    flowing = F.regexp_replace(F.regexp_replace("text", _LEADERS, ""), r"\s+", " ")
+    flowing = F.regexp_replace(F.regexp_replace(F.regexp_replace("text", _LEADERS, ""), _PARAGRAPH, ". "), r"\s+", " ")
     read = hinted.select("doc_id", _identifiers(flowing, _ENDS).alias("flow"), _identifiers(F.col("text"), _LINES).alias("lines"))
     found = F.array_sort(F.array_distinct(F.concat(_licences(F.col("flow")), _licences(F.col("lines")))))
     count = F.greatest(*[F.regexp_count(c, F.lit("<")) for c in ("flow", "lines")])

@@ -287,3 +287,93 @@ def test_licences_with_names_of_holders_and_programs(spark):
 def test_kept_bytes_have_a_stable_digest(docs):
     digests = remove_repeats(docs).select("kept", F.sha2("kept", 256).alias("digest")).collect()
     assert all(hashlib.sha256(bytes(r["kept"])).hexdigest() == r["digest"] for r in digests)
+
+
+# Openings and wrapping as published; holders are made up for the test.
+LICENCE_FILES = {
+    "MIT": """MIT License
+
+Copyright (c) 2021 Some Holder
+
+Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software.
+
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR
+IMPLIED.
+""",
+    "ISC": """ISC License
+
+Copyright (c) 2021, Some Holder
+
+Permission to use, copy, modify, and/or distribute this software for any
+purpose with or without fee is hereby granted, provided that the above
+copyright notice and this permission notice appear in all copies.
+""",
+    "BSD-3-Clause": """BSD 3-Clause License
+
+Copyright (c) 2021, Some Holder
+All rights reserved.
+
+Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution.
+
+3. Neither the name of the copyright holder nor the names of its
+   contributors may be used to endorse or promote products derived from
+   this software without specific prior written permission.
+""",
+    "Apache-2.0": """
+                                 Apache License
+                           Version 2.0, January 2004
+                        http://www.apache.org/licenses/
+
+   TERMS AND CONDITIONS FOR USE, REPRODUCTION, AND DISTRIBUTION
+
+   1. Definitions.
+""",
+    "GPL-3.0-only": """                    GNU GENERAL PUBLIC LICENSE
+                       Version 3, 29 June 2007
+
+ Copyright (C) 2007 Free Software Foundation, Inc. <https://fsf.org/>
+ Everyone is permitted to copy and distribute verbatim copies
+ of this license document, but changing it is not allowed.
+
+    <one line to give the program's name and a brief idea of what it does.>
+    Copyright (C) <year>  <name of author>
+
+    This program is free software: you can redistribute it and/or modify
+    it under the terms of the GNU General Public License as published by
+    the Free Software Foundation, either version 3 of the License, or
+    (at your option) any later version.
+
+    This program is distributed in the hope that it will be useful,
+    but WITHOUT ANY WARRANTY; without even the implied warranty of
+    MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
+    GNU General Public License for more details.
+""",
+}
+
+
+def test_published_licence_files_and_readme_lines(spark):
+    texts = [(licence, text) for licence, text in LICENCE_FILES.items()]
+    texts += [(licence, text.replace("\n", "\r\n")) for licence, text in texts]
+    texts += [
+        ("MIT", "This project is licensed under the MIT License - see the LICENSE.md file for details."),
+        ("MIT", "## License\n\nThis project is licensed under the MIT License - see the [LICENSE](LICENSE) file for details\n"),
+        ("Apache-2.0", "The library is released under the Apache License 2.0. See the LICENSE file."),
+    ]
+    df = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(texts)], "doc_id long, text string")
+    assert {r["doc_id"]: r["licences"] for r in scan_licences(df).collect()} == {i: [licence] for i, (licence, _) in enumerate(texts)}
