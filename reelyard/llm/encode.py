@@ -10,6 +10,8 @@ A text that holds one of the tokenizer's added tokens is encoded in one go inste
 from __future__ import annotations
 
 import re
+import sys
+import unicodedata
 
 import numpy as np
 from pyspark.sql import SparkSession
@@ -18,10 +20,14 @@ KEPT = 600_000
 
 # White space as the tokenizers' split patterns know it.
 _SPACE = "\t-\r \x85\xa0  -     　"
+# Letters that become a letter and a mark when they are lower-cased and composed, such as "İ" or U+0959.
+# The mark joins the sign after it, so they end no word.
+_SPLIT = "".join(
+    c for c in map(chr, range(0xC0, sys.maxunicode)) if c.isalpha() and unicodedata.category(unicodedata.normalize("NFC", c.lower())[-1])[0] == "M"
+)
 # A word up to white space or a sign; blanks before the last one; anything else up to white space.
-# The lower case of "İ" ends with a mark that joins the sign after it, so it ends no word.
 _CHUNK = re.compile(
-    rf"[{_SPACE}]?[^\W_İ]++(?=[{_SPACE}!-&(-/:-@\[-`{{-~]|\Z)|[{_SPACE}]+(?=[{_SPACE}][^{_SPACE}])|[{_SPACE}]?[^{_SPACE}]+|[{_SPACE}]+"
+    rf"[{_SPACE}]?[^\W_{_SPLIT}]++(?=[{_SPACE}!-&(-/:-@\[-`{{-~]|\Z)|[{_SPACE}]+(?=[{_SPACE}][^{_SPACE}])|[{_SPACE}]?[^{_SPACE}]+|[{_SPACE}]+"
 )
 
 _encoders: dict[tuple[str, bool], ChunkEncoder] = {}

@@ -15,7 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from corpus_pipeline import mix_to_weights
+from corpus_pipeline import cut_repeated_passages, drop_near_copies, keep_good_texts, mix_to_weights
 from reelyard.llm import repeats
 from reelyard.llm.encode import ChunkEncoder
 from reelyard.llm.licences import HINTS, SENTENCES, scan_licences
@@ -377,3 +377,32 @@ def test_published_licence_files_and_readme_lines(spark):
     ]
     df = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(texts)], "doc_id long, text string")
     assert {r["doc_id"]: r["licences"] for r in scan_licences(df).collect()} == {i: [licence] for i, (licence, _) in enumerate(texts)}
+
+
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_every_letter_before_a_sign_is_encoded_alike(name):
+    whole = Tokenizer.from_file(tokenizer(name))
+    with open(tokenizer(name), encoding="utf-8") as file:
+        encoder = ChunkEncoder(file.read())
+    letters = [chr(i) for i in range(0x30000) if chr(i).isalpha() and not 0x3400 <= i < 0xD7A4 and not 0x17000 <= i < 0x18D00 and i < 0x20000]
+    texts = [f"a{c}). {c}!" for c in letters]
+    expected = [np.array(e.ids, "<u4").tobytes() for e in whole.encode_batch(texts, add_special_tokens=False)]
+    assert [c for c, ids, right in zip(letters, encoder.encode(texts), expected) if ids != right] == []
+
+
+def test_pipeline_stages_keep_all_columns(spark, tmp_path):
+    """Made up for the test: columns with the names that operators add, a copy, a shared passage and odd rows."""
+    passage, base = prose(40), prose(80)
+    texts = [base, base, passage + " " + prose(20), prose(20) + " " + passage, None, "", prose(30), prose(25)]
+    names = ["score", "kept", "n_removed", "n_bytes", "n_spans", "node", "size", "taken"]
+    rows = [(i, text, "a", len(text or ""), *range(len(names))) for i, text in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, n_chars int, " + ", ".join(f"{n} int" for n in names))
+    spark.createDataFrame([(i, i % 2) for i in range(8)], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    for stage in (keep_good_texts, drop_near_copies, cut_repeated_passages, mix_to_weights):
+        left = stage(spark, docs, str(tmp_path))
+        assert left.columns == docs.columns
+        for r in left.collect():
+            assert tuple(r)[4:] == tuple(range(len(names))) and r.n_chars == len(r.text or "")
+    assert {r.doc_id for r in drop_near_copies(spark, docs, "").collect()} == {0, 2, 3, 4, 5, 6, 7}
+    cut = {r.doc_id: r.text for r in cut_repeated_passages(spark, docs, "").collect()}
+    assert 1 not in cut and passage in cut[2] and passage not in cut[3]
