@@ -7,7 +7,7 @@ in order and writes each result as Parquet before the next stage reads it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelyard.llm.jobs import tokenizer_file
@@ -19,12 +19,22 @@ from reelyard.llm.repeats import remove_repeats, whole_characters
 from reelyard.llm.work import attach, settle
 
 QUALITY = 0.5
+_READ = ["doc_id", "text", "source"]
+
+
+def _packed(docs: DataFrame) -> DataFrame:
+    """Columns that no operator reads go into one, so that their names can't clash with those an operator adds."""
+    return docs.select(*_READ, F.struct(F.lit(0).alias("_none"), *[F.col(f"`{c}`") for c in docs.columns if c not in _READ]).alias("_others"))
+
+
+def _unpacked(columns: list[str]) -> list[Column]:
+    return [F.col(c) if c in _READ else F.col(f"_others.`{c}`") for c in columns]
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents that the quality classifier does not reject; it learns from the table ``labels``."""
     model = fit_quality(docs, spark.read.parquet(f"{root}/labels.parquet"))
-    return score_quality(docs, model).where(F.col("score") >= QUALITY).select(*docs.columns)
+    return score_quality(_packed(docs), model).where(F.col("score") >= QUALITY).select(*_unpacked(docs.columns))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -35,13 +45,13 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFra
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Texts without the passages that earlier documents have; documents left empty by this go."""
-    cut = remove_repeats(docs).where("n_removed = 0 or n_removed < n_bytes")
+    cut = remove_repeats(_packed(docs)).where("n_removed = 0 or n_removed < n_bytes")
     text = F.when(F.col("n_removed") > 0, whole_characters("kept")).otherwise(F.col("text"))
-    shorter = cut.withColumn("text", text)
+    shorter = cut.withColumn("text", text).select(*_unpacked(docs.columns), (F.col("n_removed") > 0).alias("_cut"))
     if "n_chars" in docs.columns:
         length = F.length("text").cast(docs.schema["n_chars"].dataType)
-        shorter = shorter.withColumn("n_chars", F.when(F.col("n_removed") > 0, length).otherwise(F.col("n_chars")))
-    return shorter.select(*docs.columns)
+        shorter = shorter.withColumn("n_chars", F.when(F.col("_cut"), length).otherwise(F.col("n_chars")))
+    return shorter.drop("_cut")
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
