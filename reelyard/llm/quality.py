@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelyard.llm.words import slices, small_batches
+from reelyard.llm.words import give_back, slices, small_batches
 
 FEATURES = 1 << 18
 ORDERS = (1, 2, 3)
@@ -147,7 +147,10 @@ def fit_quality(docs: DataFrame, labelled: DataFrame, per_class: int = 3000) ->
         .sort_by("doc_id")
     )
     found = [r.values.to_numpy() for r in rows.column("features")]
-    return train(found, rows.column("quality").to_numpy() == 1)
+    model = train(found, rows.column("quality").to_numpy() == 1)
+    del found, rows
+    give_back()  # the sample's features, which this process would keep
+    return model
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
