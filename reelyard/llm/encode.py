@@ -12,6 +12,7 @@ from __future__ import annotations
 import re
 import sys
 import unicodedata
+from collections.abc import Callable
 
 import numpy as np
 from pyspark.sql import SparkSession
@@ -30,9 +31,30 @@ _CHUNK = re.compile(
     rf"[{_SPACE}]?[^\W_{_SPLIT}]++(?=[{_SPACE}!-&(-/:-@\[-`{{-~]|\Z)|[{_SPACE}]+(?=[{_SPACE}][^{_SPACE}])|[{_SPACE}]?[^{_SPACE}]+|[{_SPACE}]+"
 )
 
+# The last Latin letter up to which no letter joins the one after it when a text is composed.
+_LATIN = 0x24F
+_NONE = "\0"
+
 _encoders: dict[tuple[str, bool], ChunkEncoder] = {}
 
 
+class _Letters(dict):
+    """What stands for each letter inside a word, found when first needed.
+
+    ``_NONE`` for letters after ``last`` and those that the tokenizer does not keep in a word.
+    """
+
+    def __init__(self, pieces: Callable[[str], list[str]], last: int) -> None:
+        super().__init__()
+        self._pieces, self._last = pieces, last
+
+    def __missing__(self, code: int) -> str:
+        found = self._pieces(f"a{chr(code)}a") if code <= self._last else []
+        inside = len(found) == 1 and len(found[0]) > 2 and found[0][0] == found[0][-1] == "a"
+        self[code] = found[0][1:-1] if inside else _NONE
+        return self[code]
+
+
 class ChunkEncoder(dict):
     """Encodes texts as little-endian unsigned 32-bit token ids; holds the ids of known chunks."""
 
@@ -50,7 +72,8 @@ class ChunkEncoder(dict):
         self._marks = {re.match(r"\W*", token)[0] for token in added}
         self._ids = [np.array(i, "<u4").tobytes() for i in range(self._tokenizer.get_vocab_size())]
         self._tokenize = self._tokenizer.model.tokenize
-        self._lead, self._lowers = {lead: self._written(lead) for lead in ("", " ")}, self._pieces("aWoRD") == ["aword"]
+        self._leads: dict[str, tuple[bytes, str] | None] = {}
+        self._letters = _Letters(self._pieces, sys.maxunicode if self._tokenizer.normalizer is None else _LATIN)
 
     def _pieces(self, text: str) -> list[str]:
         """The pieces that the tokenizer's model gets for a text."""
@@ -58,22 +81,28 @@ class ChunkEncoder(dict):
         normal = normalizer.normalize_str(text) if normalizer else text
         return [piece for piece, _ in splitter.pre_tokenize_str(normal)] if splitter else []
 
-    def _written(self, lead: str) -> str | None:
-        """What stands for ``lead`` before a word of ASCII letters, or None if such a word is not one piece."""
-        pieces = self._pieces(lead + "aWoRD")
-        return pieces[0][:-5] if len(pieces) == 1 and pieces[0].lower().endswith("aword") else None
+    def _lead(self, lead: str) -> tuple[bytes, str] | None:
+        """The ids that ``lead`` gets before a word, and what it puts in front of the word's own piece.
+
+        None if a word is not one piece there.
+        """
+        if lead not in self._leads:
+            *before, word = self._pieces(lead + "aword") or [""]
+            self._leads[lead] = (b"".join(map(self._model_ids, before)), word[:-5]) if word.endswith("aword") else None
+        return self._leads[lead]
+
+    def _model_ids(self, piece: str) -> bytes:
+        return b"".join([self._ids[token.id] for token in self._tokenize(piece)])
 
     def _whole(self, text: str) -> bytes:
         return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
     def __missing__(self, chunk: str) -> bytes:
         """Most new chunks are plain words, which the model can have as they are."""
-        word = chunk[1:] if chunk[0] == " " else chunk
-        lead = self._lead[chunk[: len(chunk) - len(word)]]
-        if lead is not None and word.isascii() and word.isalpha():
-            ids = b"".join([self._ids[token.id] for token in self._tokenize(lead + (word.lower() if self._lowers else word))])
-        else:
-            ids = self._whole(chunk)
+        word = chunk if chunk[0].isalpha() else chunk[1:]
+        piece = word.translate(self._letters) if word.isalpha() else _NONE
+        lead = self._lead(chunk[: len(chunk) - len(word)]) if _NONE not in piece else None
+        ids = self._whole(chunk) if lead is None else lead[0] + self._model_ids(lead[1] + piece)
         if len(self) >= self._kept:
             self.clear()
         self[chunk] = ids
