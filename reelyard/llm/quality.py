@@ -69,22 +69,26 @@ def _log_count_ratio(rows: list[np.ndarray], good: np.ndarray) -> np.ndarray:
 
 
 def _descend(rows: list[np.ndarray], good: np.ndarray, cost: float, rounds: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
-    """Dual coordinate descent for the squared hinge loss; rows have length 1."""
-    ratio = _log_count_ratio(rows, good)
+    """Dual coordinate descent for the squared hinge loss; rows are scaled to length 1.
+
+    Returns each feature's weight times its ratio, which is what a text's margin adds up, and the
+    squared ratios.  No row's scaled values are kept: both are all that a step needs.
+    """
+    scale = _log_count_ratio(rows, good) ** 2
+    length = [max(float(np.sqrt(scale[r].sum())), 1e-9) for r in rows]
     signs, weights, alpha = np.where(good, 1.0, -1.0), np.zeros(FEATURES), np.zeros(len(rows))
-    values = [ratio[r] / max(np.linalg.norm(ratio[r]), 1e-9) for r in rows]
     # Both labels weigh the same, however rare one of them is.
     costs = cost * len(rows) / 2 / np.where(good, good.sum(), (~good).sum())
     draw = np.random.default_rng(seed)
     for _ in range(rounds):
         for i in draw.permutation(len(rows)).tolist():
-            row, value, diagonal = rows[i], values[i], 0.5 / costs[i]
-            gradient = signs[i] * (weights[row] @ value) - 1 + alpha[i] * diagonal
+            row, diagonal = rows[i], 0.5 / costs[i]
+            gradient = signs[i] * weights[row].sum() / length[i] - 1 + alpha[i] * diagonal
             moved = max(0.0, alpha[i] - gradient / (1 + diagonal))
             if moved != alpha[i]:
-                weights[row] += (moved - alpha[i]) * signs[i] * value
+                weights[row] += (moved - alpha[i]) * signs[i] / length[i] * scale[row]
                 alpha[i] = moved
-    return weights * ratio, ratio**2
+    return weights, scale
 
 
 def _logistic(margins: np.ndarray, good: np.ndarray) -> tuple[float, float]:
@@ -144,11 +148,12 @@ def fit_quality(docs: DataFrame, labelled: DataFrame, per_class: int = 3000) ->
         small_batches(docs).select("doc_id", "text").join(drawn, "doc_id").select(F.col("doc_id").cast("long"), F.col("quality").cast("int"), "text")
         .mapInArrow(features, "doc_id long, quality int, features array<int>")
         .toArrow()
-        .sort_by("doc_id")
     )
-    found = [r.values.to_numpy() for r in rows.column("features")]
-    model = train(found, rows.column("quality").to_numpy() == 1)
-    del found, rows
+    # The rows' order is fixed without moving their features, which fill most of the table.
+    order, features_of = np.argsort(rows.column("doc_id").to_numpy(), kind="stable"), rows.column("features")
+    found = [features_of[i].values.to_numpy() for i in order.tolist()]
+    model = train(found, rows.column("quality").to_numpy()[order] == 1)
+    del found, features_of, rows
     give_back()  # the sample's features, which this process would keep
     return model
 
