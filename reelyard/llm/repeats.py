@@ -25,7 +25,6 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from reelyard.llm.exchange import MESSAGE, answered, buckets_for, by_bucket, gathered, messages, new_slice
 from reelyard.llm.words import mix, slices, small_batches
@@ -260,16 +259,17 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     return settle(found.dropDuplicates(["doc_id", "key"]), "repeats/spans")
 
 
-def remove_repeats(docs: DataFrame) -> DataFrame:
+def remove_repeats(docs: DataFrame, as_text: bool = False) -> DataFrame:
     """Add ``kept`` (the bytes that stay), ``n_bytes``, ``n_removed`` and ``n_spans`` to every row.
 
     A null text is an empty one.  A row without ``doc_id`` stays whole and removes nothing
     elsewhere; rows with the same id never remove from each other.  Other columns are kept.
+    With ``as_text``, ``kept`` is text, without the characters that a cut went through.
     """
     spans = repeated_spans(docs).withColumnsRenamed({"doc_id": "_id", "key": "_key", "spans": "_spans"})
     rows = docs.withColumns({"_id": F.col("doc_id").cast("long"), "_key": F.xxhash64("text")})
 
-    @F.pandas_udf("kept binary, n_bytes long, n_removed long, n_spans long")
+    @F.pandas_udf(f"kept {'string' if as_text else 'binary'}, n_bytes long, n_removed long, n_spans long")
     def cut(texts, spans):
         import pandas as pd
 
@@ -279,14 +279,15 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
             pairs = np.frombuffer(packed or b"", np.int64).reshape(-1, 2).tolist()
             edges = [0, *(x for pair in pairs for x in pair), len(data)]
             kept = b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2]))
-            out.append((kept, len(data), len(data) - len(kept), len(pairs)))
+            out.append((kept.decode("utf-8", "ignore") if as_text else kept, len(data), len(data) - len(kept), len(pairs)))
         return pd.DataFrame(out, columns=["kept", "n_bytes", "n_removed", "n_spans"])
 
     joined = attach(rows, spans, ["_id", "_key"], "left")
-    return joined.withColumn("_cut", cut("text", "_spans")).select(*docs.columns, "_cut.*")
+    # Spark would cut once more for every filter on the result if it could take the function for a plain one.
+    return joined.withColumn("_cut", cut.asNondeterministic()("text", "_spans")).select(*docs.columns, "_cut.*")
 
 
-@F.pandas_udf(StringType())
+@F.pandas_udf("string")
 def whole_characters(kept):
     """Bytes as text, without characters that a cut went through."""
     return kept.map(lambda data: data.decode("utf-8", "ignore"))
