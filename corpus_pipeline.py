@@ -15,7 +15,7 @@ from reelyard.llm.mixing import taken_words
 from reelyard.llm.near_dup import near_duplicates
 from reelyard.llm.packing import pack_documents
 from reelyard.llm.quality import fit_quality, score_quality
-from reelyard.llm.repeats import remove_repeats, whole_characters
+from reelyard.llm.repeats import remove_repeats
 from reelyard.llm.work import attach, settle
 
 QUALITY = 0.5
@@ -45,8 +45,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFra
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Texts without the passages that earlier documents have; documents left empty by this go."""
-    cut = remove_repeats(_packed(docs)).where("n_removed = 0 or n_removed < n_bytes")
-    text = F.when(F.col("n_removed") > 0, whole_characters("kept")).otherwise(F.col("text"))
+    cut = remove_repeats(_packed(docs), as_text=True).where("n_removed = 0 or n_removed < n_bytes")
+    text = F.when(F.col("n_removed") > 0, F.col("kept")).otherwise(F.col("text"))
     shorter = cut.withColumn("text", text).select(*_unpacked(docs.columns), (F.col("n_removed") > 0).alias("_cut"))
     if "n_chars" in docs.columns:
         length = F.length("text").cast(docs.schema["n_chars"].dataType)
