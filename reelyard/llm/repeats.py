@@ -285,9 +285,3 @@ def remove_repeats(docs: DataFrame, as_text: bool = False) -> DataFrame:
     joined = attach(rows, spans, ["_id", "_key"], "left")
     # Spark would cut once more for every filter on the result if it could take the function for a plain one.
     return joined.withColumn("_cut", cut.asNondeterministic()("text", "_spans")).select(*docs.columns, "_cut.*")
-
-
-@F.pandas_udf("string")
-def whole_characters(kept):
-    """Bytes as text, without characters that a cut went through."""
-    return kept.map(lambda data: data.decode("utf-8", "ignore"))
