@@ -99,7 +99,7 @@ class ChunkEncoder(dict):
 
     def __missing__(self, chunk: str) -> bytes:
         """Most new chunks are plain words, which the model can have as they are."""
-        word = chunk if chunk[0].isalpha() else chunk[1:]
+        word = chunk[1:] if chunk[0].isspace() else chunk
         piece = word.translate(self._letters) if word.isalpha() else _NONE
         lead = self._lead(chunk[: len(chunk) - len(word)]) if _NONE not in piece else None
         ids = self._whole(chunk) if lead is None else lead[0] + self._model_ids(lead[1] + piece)
