@@ -57,6 +57,16 @@ def test_bias_baseline_matches_the_exact_solution(spark):
     assert kinds == {"user": len(users), "movie": len(films), "global": 1}
 
 
+def test_offsets_do_not_depend_on_how_ratings_are_packed(spark):
+    """Tasks of a bounded number of ratings each find the same offsets as one task for all."""
+    rows = made_up_ratings(users=30, films=12)
+    df = spark.createDataFrame(rows, "user_id long, movie_id long, rating double")
+    model = models.fit_biases(df, reg=2.0, ratings_per_block=20)
+    _, users, films = exact_biases(rows, 2.0)
+    assert {r.user_id: r.b_user for r in model.users.collect()} == pytest.approx(users, abs=1e-9)
+    assert {r.movie_id: r.b_movie for r in model.movies.collect()} == pytest.approx(films, abs=1e-9)
+
+
 def test_recommendations_skip_rated_films(spark):
     rows = made_up_ratings(users=12, films=30, density=0.5)
     df = spark.createDataFrame(rows, "user_id long, movie_id long, rating double")
