@@ -152,7 +152,8 @@ def public_ratings_release(spark: SparkSession, root: str, out: str | None = Non
     films = inputs.catalog(spark, root).orderBy("line_no")
     write_csv(films.select(F.col("movie_id").alias("movieId"), "title", "genres"), f"{release}/films")
     valid = inputs.valid(spark, root)
-    names = rt.pseudonyms(valid, secrets.token_hex(32))
+    # Copies of a line don't matter here, so these lines are reduced to users before they are shuffled.
+    names = rt.pseudonyms(inputs.ratings(spark, root).where(rt.valid_condition()), secrets.token_hex(32))
     # Sorted by what is public, as the order of the original files could tell raters apart.
     public = valid.join(names, "user_id").select(F.col("pseudonym").alias("userId"), F.col("movie_id").alias("movieId"), "rating", "timestamp")
     write_csv(public.orderBy("timestamp", "movieId", "userId"), f"{release}/ratings")
