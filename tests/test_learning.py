@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
 import numpy as np
 from pyspark.sql import functions as F
 
 from reelyard.operators.learning import genre_classifier, genre_profiles, taste_clusters
 from reelyard.plans import model_jobs
+from reelyard.session import shared_dir
 
 RNG = np.random.default_rng(3)
 
@@ -74,3 +77,21 @@ def test_prediction_beats_mean_baselines(spark, data_root):
     test = current.where(F.col("timestamp") >= model_jobs.TRAIN_BEFORE).toPandas()
     expected = test[test.user_id.isin(set(train.user_id)) & test.movie_id.isin(set(train.movie_id))]
     assert sorted(zip(predicted.user_id, predicted.movie_id)) == sorted(zip(expected.user_id, expected.movie_id))
+
+
+def test_current_ratings_are_stored_in_little_room(spark, raw_dir):
+    """Made-up lines: every line comes twice, and users 0 to 99 rate film 1 again later."""
+    lines = spark.range(40_000).select(
+        (F.col("id") % 2000).alias("userId"), (F.col("id") / 2000).cast("long").alias("movieId"), F.lit(3.0).alias("rating"),
+        (F.lit(1_600_000_000) + F.col("id")).alias("timestamp"), F.lit("ratings_20200105_000.csv").alias("src_file"), F.col("id").alias("src_line"),
+    )
+    later = lines.where("movieId = 1 AND userId < 100").withColumns(
+        {"rating": F.lit(4.5), "timestamp": F.col("timestamp") + 10**6, "src_line": F.col("src_line") + 40_000}
+    )
+    lines.union(lines).union(later).write.parquet(f"{raw_dir}/rating_rows.parquet")
+    current = model_jobs.current_ratings(spark, raw_dir)
+    assert current.count() == 40_000
+    assert {(r["user_id"], r["movie_id"]) for r in current.where("rating = 4.5").collect()} == {(user, 1) for user in range(100)}
+    stored = [name.removeprefix("file:").replace("///", "/") for name in current.inputFiles()]
+    assert stored and all(name.startswith(shared_dir(spark).removeprefix("file:")) for name in stored)
+    assert sum(os.path.getsize(name) for name in stored) < 24 * 40_000
