@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from reelyard.operators import models, sketches
 from reelyard.operators.sessions import sessions
-from reelyard.operators.similarity import similar_items
+from reelyard.operators.similarity import _send_lists, similar_items
 
 RNG = np.random.default_rng(5)
 
@@ -112,6 +112,27 @@ def test_cosine_similarity_matches_brute_force(spark):
     check_neighbours(sparse_rows, similar_items(sparse, k=3, min_common=2, film_block=20).toPandas(), min_common=2)
 
 
+def test_users_who_rated_every_film_are_counted_for_every_pair(spark):
+    """More such users than two films must share, and just as many as are only looked up (made-up rows)."""
+    for busy in (4, 6):
+        rows = [r for r in made_up_ratings(users=40, films=30, density=0.2, hot_film=3) if r[0] > busy]
+        rows += [(u, f, float((u * f) % 10 + 1) / 2) for u in range(1, busy + 1) for f in range(1, 31)]
+        df = spark.createDataFrame(rows, "user_id long, movie_id long, rating double")
+        check_neighbours(rows, similar_items(df, k=3, film_block=7, chunk_users=9).toPandas())
+
+
+def test_a_rating_is_sent_in_a_few_bytes():
+    """Every task gets the rest of each list from its first film on, in less room than one row a rating."""
+    users, films = np.repeat(np.arange(500), 40), np.concatenate([RNG.choice(20_000, 40, replace=False) for _ in range(500)])
+    rated = pd.DataFrame({"user_id": users, "number": films, "rating": RNG.integers(1, 11, len(users)) / 2})
+    sent = _send_lists(4)(rated)
+    expected = sum(
+        (group.number >= group.number[group.number % 4 == task].min()).sum() for _, group in rated.groupby("user_id") for task in range(4)
+    )
+    assert sent["size"].sum() == expected
+    assert sum(len(v) for name in ("lengths", "numbers", "figures") for v in sent[name]) < 4 * expected
+
+
 def check_neighbours(rows, got, min_common=5):
     pdf = pd.DataFrame(rows, columns=["u", "f", "r"])
     norms = pdf.groupby("f").r.apply(lambda s: math.sqrt((s * s).sum()))
