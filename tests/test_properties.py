@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from reelyard.operators import catalog as cat
 from reelyard.operators.genres import genre_dimension, split_genre_tokens
-from reelyard.operators.ratings import rating_sequence_ids, scan_rating_files
+from reelyard.operators.ratings import rating_history, rating_sequence_ids, scan_rating_files
 from reelyard.operators.sequence import dense_sequence
 from tests.tables import CATALOG_SCHEMA, RATING_SCHEMA
 
@@ -96,3 +96,15 @@ def test_history_merge_matches_a_single_pass(spark):
     assert rows(split) == whole
     film_one = [r for r in whole if r[0] == 1]
     assert [(r[1], r[4], r[5], r[6]) for r in film_one] == [(1, 1, 5, False), (2, 5, None, True)]
+
+
+def test_history_reads_the_lines_once_for_each_step(spark, tmp_path):
+    """Once for the rows and once for the sums of users and of films; no step is run again for the next (made-up rows)."""
+    lines = [(i % 7, i % 5, i % 10 / 2 + 0.5, i * 40_000_000 % 900_000_001, "a.csv", i) for i in range(400)]
+    spark.createDataFrame(lines, "user_id long, movie_id long, rating double, timestamp long, src_file string, src_line long").write.parquet(str(tmp_path / "valid"))
+    history = rating_history(spark.read.parquet(str(tmp_path / "valid")))
+    assert history._jdf.queryExecution().executedPlan().toString().count("FileScan parquet") == 3
+    for row in history.collect():
+        for key, count, average in ((0, row.user_count, row.user_average), (1, row.movie_count, row.movie_average)):
+            earlier = [line[2] for line in lines if line[key] == row[2 + key] and line[3] < row.timestamp]
+            assert (count, average) == (len(earlier), sum(earlier) / len(earlier) if earlier else None)
